@@ -55,13 +55,16 @@ def with_types(df: DataFrame, schema) -> DataFrame:
 
 
 def patch_values(df: DataFrame, key: str, column: str, patches: DataFrame, patch_key: str,
-                 patch_value: str) -> DataFrame:
+                 patch_value: str, flag: str | None = None) -> DataFrame:
     """Overwrite ``column`` on every row whose ``key`` equals (exactly) a key listed in ``patches``,
-    even when the old value was valid. ``patches`` must hold each key at most once."""
+    even when the old value was valid. ``patches`` must hold each key at most once. ``flag`` names
+    an optional boolean column telling whether the row was patched."""
     from starloom.operators.joins import lookup
 
     p = patches.select(F.col(patch_key).alias("__pk"), F.col(patch_value).alias("__pv"))
     joined = lookup(df, p, [key], ["__pk"], how="left")
-    return joined.select(
-        *[F.coalesce(F.col("__pv"), F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns]
-    )
+    cols = [F.when(F.col("__pk").isNotNull(), F.col("__pv")).otherwise(F.col(c)).alias(c) if c == column
+            else F.col(c) for c in df.columns]
+    if flag:
+        cols.append(F.col("__pk").isNotNull().alias(flag))
+    return joined.select(*cols)

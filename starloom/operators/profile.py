@@ -11,13 +11,17 @@ from pyspark.sql.types import StringType
 from starloom.functions.text import is_blank, is_padded
 
 
-def distinct_values(df: DataFrame, column: str, table: str) -> DataFrame:
-    """Each distinct value of ``column`` (NULL included) with its number of rows."""
-    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.col("value").cast("string"),
-        F.col("rows").cast("bigint"),
+def distinct_values(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
+    """Each distinct value (NULL included) of each of ``columns``, with its number of rows. All
+    columns are counted in one pass: rows are unpivoted to (column, value) and aggregated once."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ]))
+    return (
+        df.select(pairs.alias("p"))
+        .groupBy("p.column_name", "p.value")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
     )
 
 

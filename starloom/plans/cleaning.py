@@ -75,9 +75,14 @@ def clean_products(raw: DataFrame) -> DataFrame:
     return load_pass(close_validity(shaped, "prd_key", "prd_start_dt", "prd_end_dt", "prd_id"))
 
 
+SALES_COLUMNS = ("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
+                 "sls_sales", "sls_quantity", "sls_price")
+
+
 def _sales_amounts(df: DataFrame) -> DataFrame:
     sales = magnitude("sls_sales")
     qty = magnitude("sls_quantity")
+    extra = [c for c in df.columns if c not in SALES_COLUMNS]
     return df.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -88,33 +93,51 @@ def _sales_amounts(df: DataFrame) -> DataFrame:
         sales.alias("sls_sales"),
         qty.alias("sls_quantity"),
         unit_price(sales, qty).alias("sls_price"),
+        *extra,
     )
 
 
-def clean_sales(raw: DataFrame, fixes: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, fixes: DataFrame, fixed_flag: str | None = None) -> DataFrame:
     """Apply the listed order-date corrections, make amounts positive and recompute the unit price.
-    No line is dropped and dates stay ``yyyymmdd`` integers."""
+    No line is dropped and dates stay ``yyyymmdd`` integers.
+
+    Columns beyond the sales layout pass through unchanged (audits carry raw values this way), and
+    ``fixed_flag`` names an optional boolean column telling whether a correction was applied."""
     patched = patch_values(
         nulls_from_empty(raw), "sls_ord_num", "sls_order_dt",
-        nulls_from_empty(fixes), "sls_ord_num", "sls_order_dt",
+        nulls_from_empty(fixes), "sls_ord_num", "sls_order_dt", flag=fixed_flag,
     )
     return load_pass(_sales_amounts(patched))
 
 
-def clean_sales_repaired(raw: DataFrame, fixes: DataFrame, source: str | None = None) -> DataFrame:
+def clean_sales_repaired(raw: DataFrame, fixes: DataFrame, source: str | None = None,
+                         fixed_flag: str | None = None) -> DataFrame:
     """``clean_sales``, then order dates that are not real dates are imputed from the order's other
-    lines, else from its shipping date minus one day."""
-    return impute_order_date(clean_sales(raw, fixes), "sls_ord_num", "sls_order_dt", "sls_ship_dt", source)
+    lines, else from its shipping date minus one day. ``source`` names an optional column saying
+    where each order date came from ('own', 'order', 'shipping' or 'none')."""
+    return impute_order_date(clean_sales(raw, fixes, fixed_flag), "sls_ord_num", "sls_order_dt", "sls_ship_dt",
+                             source)
+
+
+def demographics_id(c, strip_id: bool = False):
+    """An ERP demographics id cut to its last five characters (stripped first with ``strip_id``)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return key_suffix(strip(c) if strip_id else c)
+
+
+def location_id(c):
+    """An ERP location id, stripped, then cut to its last five characters."""
+    c = F.col(c) if isinstance(c, str) else c
+    return key_suffix(strip(c))
 
 
 def clean_demographics(raw: DataFrame, as_of: dt.date | str | None = None, strip_id: bool = False) -> DataFrame:
     """Shorten ids to their last five characters, decode gender, and null birth dates after
     ``as_of`` (default today). ``strip_id`` strips the id before shortening it."""
     df = nulls_from_empty(raw)
-    cid = strip("cid") if strip_id else F.col("cid")
     return load_pass(
         df.select(
-            key_suffix(cid).alias("cid"),
+            demographics_id("cid", strip_id).alias("cid"),
             null_if_future("bdate", as_of).alias("bdate"),
             decode(strip("gen"), GENDER_CODES).alias("gen"),
         )
@@ -126,7 +149,7 @@ def clean_locations(raw: DataFrame) -> DataFrame:
     df = nulls_from_empty(raw)
     return load_pass(
         df.select(
-            key_suffix(strip("cid")).alias("cid"),
+            location_id("cid").alias("cid"),
             decode(strip("cntry"), COUNTRY_CODES).alias("cntry"),
         )
     )
