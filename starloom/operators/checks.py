@@ -23,7 +23,7 @@ def conform(df: DataFrame, spec: TableSpec, table: str | None = None) -> DataFra
     converted, bad_flags = [], []
     for col in spec.columns:
         src = F.col(col.name)
-        target = F.try_cast(src, col.dtype) if col.dtype.simpleString() != "string" else src
+        target = src.try_cast(col.dtype) if col.dtype.simpleString() != "string" else src
         bad = src.isNotNull() & target.isNull()
         if col.max_length:
             bad = bad | (F.length(src) > F.lit(col.max_length))

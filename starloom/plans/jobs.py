@@ -66,3 +66,47 @@ def fact_sales_job(spark: SparkSession, root: str, as_of: dt.date | str | None =
 
 def fact_sales_literal_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     return build_star(Extracts.read(spark, root), LITERAL, as_of).fact_sales()
+
+
+def export_clean_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export every cleaned table as headed CSV under a fresh folder of the work area."""
+    from starloom import runtime
+    from starloom.plans.warehouse import export_clean_csv
+
+    return export_clean_csv(spark, Extracts.read(spark, root), runtime.new_run_dir(spark, "export"))
+
+
+def build_warehouse_job(spark: SparkSession, root: str, profile: str = REPAIRED,
+                        as_of: dt.date | str | None = None) -> DataFrame:
+    """Full refresh into a fresh warehouse folder of the work area; returns published row counts."""
+    from starloom import runtime
+    from starloom.plans.warehouse import build_warehouse
+
+    return build_warehouse(spark, root, runtime.new_run_dir(spark, "warehouse"), profile, as_of)
+
+
+def write_fact_by_month_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Write the repaired fact partitioned by order month; returns rows per stored partition."""
+    from starloom import runtime
+    from starloom.plans.warehouse import write_fact_by_month
+
+    return write_fact_by_month(fact_sales_job(spark, root, as_of), runtime.new_run_dir(spark, "fact_by_month"))
+
+
+def jdbc_round_trip_job(spark: SparkSession, root: str, url: str | None = None,
+                        as_of: dt.date | str | None = None) -> DataFrame:
+    """Write the repaired star schema to a database over JDBC and read the fact back in parallel.
+    Without ``url``, an in-memory Derby database inside this process is used (no server)."""
+    import uuid
+
+    from starloom.sources.jdbc import overwrite_jdbc, read_jdbc
+
+    url = url or f"jdbc:derby:memory:starloom_{uuid.uuid4().hex[:8]};create=true"
+    s = build_star(Extracts.read(spark, root), REPAIRED, as_of)
+    fact = star.materialize(s.fact_sales())
+    for name, df in (("dim_customers", s.dim_customers), ("dim_products", s.dim_products), ("fact_sales", fact)):
+        overwrite_jdbc(df, url, name)
+    back = read_jdbc(spark, url, "fact_sales", partition_column="sales_key")
+    from starloom.schemas import FACT_SALES
+
+    return back.select(*[back[c.name].cast(c.dtype).alias(c.name) for c in FACT_SALES.columns])
