@@ -14,15 +14,27 @@ def _col(c: Column | str) -> Column:
 
 def int_to_date(c: Column | str) -> Column:
     """A ``yyyymmdd`` integer as a date: only eight digits naming a real calendar day convert,
-    anything else (0, 4- or 6-digit values, 31 February, negatives) is NULL."""
+    anything else (0, 4- or 6-digit values, 31 February, negatives) is NULL.
+
+    Written with integer arithmetic and ``make_date`` (each branch is evaluated only when its
+    guard holds), which is several times faster than parsing text with a date pattern."""
     c = _col(c)
+    year = (c / F.lit(10000)).cast("int")
+    month = ((c / F.lit(100)).cast("int") % F.lit(100)).cast("int")
+    day = (c % F.lit(100)).cast("int")
     eight_digits = (c >= F.lit(10000000)) & (c <= F.lit(99999999))
-    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    month_ok = (month >= F.lit(1)) & (month <= F.lit(12)) & (day >= F.lit(1))
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        eight_digits & month_ok,
+        F.when(day <= days_in_month, F.make_date(year, month, day)),
+    )
 
 
 def date_to_int(c: Column | str) -> Column:
     """A date as a ``yyyymmdd`` integer."""
-    return F.date_format(_col(c), "yyyyMMdd").cast("int")
+    c = _col(c)
+    return (F.year(c) * F.lit(10000) + F.month(c) * F.lit(100) + F.dayofmonth(c)).cast("int")
 
 
 def today() -> Column:

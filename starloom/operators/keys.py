@@ -2,8 +2,8 @@
 
 The rows are range-partitioned and sorted by the order, and each row gets
 ``monotonically_increasing_id()`` (partition index in the upper bits, position in the lower 33). The
-result is checkpointed, because range boundaries are sampled and must not change between the two
-passes. Rows per partition are counted (one small row per partition), turned into running offsets
+result is written to the shared work folder, because range boundaries are sampled and must not
+change between the two passes. Rows per partition are counted (one small row per partition), turned into running offsets
 and broadcast; a row's key is its partition's offset plus its position plus one.
 """
 
@@ -22,12 +22,9 @@ _POSITION_BITS = 33
 def surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataFrame:
     """Prepend a ``bigint`` column ``name`` numbering rows 1..N in ``order_by`` order, with no gaps.
     Identical rows under the order take consecutive keys."""
-    runtime.ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
-    numbered = (
-        df.orderBy(*order_by)
-        .withColumn("__rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    numbered = runtime.materialize(
+        df.orderBy(*order_by).withColumn("__rid", F.monotonically_increasing_id()), "keys"
     )
     part = F.shiftright(F.col("__rid"), _POSITION_BITS)
     pos = F.col("__rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

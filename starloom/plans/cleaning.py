@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom import runtime
 from starloom.functions.dates import null_if_future
 from starloom.functions.numbers import floor_at_zero, magnitude, unit_price
 from starloom.functions.text import (
@@ -114,9 +115,12 @@ def clean_sales_repaired(raw: DataFrame, fixes: DataFrame, source: str | None =
                          fixed_flag: str | None = None) -> DataFrame:
     """``clean_sales``, then order dates that are not real dates are imputed from the order's other
     lines, else from its shipping date minus one day. ``source`` names an optional column saying
-    where each order date came from ('own', 'order', 'shipping' or 'none')."""
-    return impute_order_date(clean_sales(raw, fixes, fixed_flag), "sls_ord_num", "sls_order_dt", "sls_ship_dt",
-                             source)
+    where each order date came from ('own', 'order', 'shipping' or 'none').
+
+    The cleaned lines are written once to the shared work folder before the repair, which reads
+    them several times (to find broken orders, to reduce those orders, to pass valid lines on)."""
+    cleaned = runtime.materialize(clean_sales(raw, fixes, fixed_flag), "clean_sales")
+    return impute_order_date(cleaned, "sls_ord_num", "sls_order_dt", "sls_ship_dt", source)
 
 
 def demographics_id(c, strip_id: bool = False):

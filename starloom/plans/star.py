@@ -44,10 +44,9 @@ PROFILES = (REPAIRED, LITERAL)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage by checkpointing to the shared work folder, so later stages reuse the result
-    and a lost executor does not recompute the whole plan."""
-    runtime.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage by writing to the shared work folder, so later stages reuse the result and a
+    lost executor does not recompute the whole plan."""
+    return runtime.materialize(df)
 
 
 def _asc(cols):
@@ -205,7 +204,7 @@ class Star:
     fact_lines: DataFrame
 
     def fact_sales(self) -> DataFrame:
-        return number_facts(self.fact_lines)
+        return number_facts(materialize(self.fact_lines))
 
 
 @dataclass
@@ -248,7 +247,7 @@ def build_star(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None
     dim_p = products if products is not None else build_products(x)
     if profile == REPAIRED:
         dim_c = materialize(dim_customers(customers, x.demographics, x.locations, as_of))
-        sales = materialize(cleaning.clean_sales_repaired(x.sales, x.fixes))
+        sales = cleaning.clean_sales_repaired(x.sales, x.fixes)
         lines = fact_lines(sales, dim_c, dim_p)
     else:
         dim_c = materialize(dim_customers_literal(customers, x.demographics, x.locations, as_of))

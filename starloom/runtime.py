@@ -66,3 +66,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_dir(spark)
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a fresh folder of the shared work area and read it back.
+
+    This cuts the lineage (a lost executor no longer recomputes the whole plan), runs the plan
+    exactly once, and gives later stages a columnar input with exact size statistics."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom import runtime
 from starloom.operators.checks import CheckFailed, conform
 from starloom.operators.frames import load_pass
 from starloom.schemas import TableSpec
@@ -53,13 +54,13 @@ def read_csv_strict(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
     declared length, or a record with the wrong number of fields raises ``CheckFailed`` (or Spark's
     malformed-record error) before anything is written."""
     schema = StructType(spec.string_schema.fields + [StructField(CORRUPT, StringType(), True)])
-    parsed = (
+    parsed = runtime.materialize(
         spark.read.options(**_READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
-        .csv(path)
-        .checkpoint(eager=True)
+        .csv(path),
+        "csv",
     )
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT).limit(3).collect()
     if bad:
@@ -98,14 +99,14 @@ def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec) -> Lenient
         raise CheckFailed(f"{spec.name}: header {header} does not match columns {spec.names}")
     schema = StructType([StructField(h, StringType(), True) for h in header]
                         + [StructField(CORRUPT, StringType(), True)])
-    parsed = (
+    parsed = runtime.materialize(
         spark.read.options(**_READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
         .csv(path)
-        .withColumn("__file", F.input_file_name())
-        .checkpoint(eager=True)
+        .withColumn("__file", F.input_file_name()),
+        "csv",
     )
     by_name = {h.lower(): h for h in header}
     good = parsed.where(F.col(CORRUPT).isNull()).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import runtime
 from starloom.operators.history import keep_latest
 from starloom.plans import cleaning
 from starloom.schemas import CRM_CUST_INFO
@@ -34,7 +35,7 @@ def upsert_customers(spark: SparkSession, landing: str, store: str, checkpoint:
                 raise
             merged = incoming
         winners = keep_latest(merged, ["cst_id", "bucket"], "cst_create_date", cleaning.CUSTOMER_TIE_BREAKERS)
-        winners = winners.checkpoint(eager=True)
+        winners = runtime.materialize(winners, "customer_upsert")
         (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(store))
 
