@@ -32,6 +32,13 @@ def _int_date(e: str) -> str:
             f"THEN CAST(try_strptime(CAST({e} AS VARCHAR), '%Y%m%d') AS DATE) END)")
 
 
+def _price(sales: str, qty: str) -> str:
+    """Sales over quantity rounded half up to cents, in exact integer cents."""
+    return (f"CAST(CASE WHEN {qty} <> 0 AND {sales} IS NOT NULL THEN "
+            f"CAST((2 * CAST({sales} * 100 AS BIGINT) + {qty}) // (2 * {qty}) AS DECIMAL(18,0)) * 0.01 "
+            f"END AS DECIMAL(10,2))")
+
+
 _GENDER = {"M": "Male", "F": "Female"}
 _MARITAL = {"M": "Married", "S": "Single"}
 _LINE = {"R": "Road", "S": "Sport", "M": "Mountain", "T": "Touring"}
@@ -78,15 +85,14 @@ CTE_CLEAN_SALES = f"""
 sales_fixes AS (SELECT nullif(sls_ord_num, '') AS fix_ord, sls_order_dt AS fix_dt FROM order_date_fixes),
 sales_src AS (
   SELECT nullif(s.sls_ord_num, '') AS sls_ord_num, nullif(s.sls_prd_key, '') AS sls_prd_key, s.sls_cust_id,
-         coalesce(f.fix_dt, s.sls_order_dt) AS sls_order_dt, s.sls_ship_dt, s.sls_due_dt,
-         abs(s.sls_sales) AS sls_sales, abs(s.sls_quantity) AS sls_quantity
+         CASE WHEN f.fix_ord IS NOT NULL THEN f.fix_dt ELSE s.sls_order_dt END AS sls_order_dt,
+         s.sls_ship_dt, s.sls_due_dt, abs(s.sls_sales) AS sls_sales, abs(s.sls_quantity) AS sls_quantity,
+         s.sls_order_dt AS raw_order_dt, f.fix_ord IS NOT NULL AS fixed
   FROM crm_sales_details s LEFT JOIN sales_fixes f ON nullif(s.sls_ord_num, '') = f.fix_ord),
 clean_sales AS (
   SELECT {_load('sls_ord_num')} AS sls_ord_num, {_load('sls_prd_key')} AS sls_prd_key, sls_cust_id,
          sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
-         CAST(CASE WHEN sls_quantity <> 0 AND sls_sales IS NOT NULL THEN
-              CAST((2 * CAST(sls_sales * 100 AS BIGINT) + sls_quantity) // (2 * sls_quantity) AS DECIMAL(18,0)) * 0.01
-              END AS DECIMAL(10,2)) AS sls_price
+         {_price('sls_sales', 'sls_quantity')} AS sls_price, raw_order_dt, fixed
   FROM sales_src)"""
 
 CTE_CLEAN_SALES_REPAIRED = f"""
@@ -98,7 +104,7 @@ clean_sales_repaired AS (
          CASE WHEN od IS NOT NULL THEN sls_order_dt
               ELSE CAST(strftime(coalesce(omin, CAST(smin - INTERVAL 1 DAY AS DATE)), '%Y%m%d') AS INTEGER) END
            AS sls_order_dt,
-         sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price,
+         sls_ship_dt, sls_due_dt, sls_sales, sls_quantity, sls_price, raw_order_dt, fixed,
          CASE WHEN od IS NOT NULL THEN 'own' WHEN omin IS NOT NULL THEN 'order'
               WHEN smin IS NOT NULL THEN 'shipping' ELSE 'none' END AS date_source
   FROM sales_dated LEFT JOIN sales_orders ON sales_dated.sls_ord_num = sales_orders.o)"""
@@ -231,10 +237,10 @@ def _with(ctes: str, select: str) -> str:
 
 CLEAN_CUSTOMERS = _with(CTE_CLEAN_CUSTOMERS, "SELECT * FROM clean_customers")
 CLEAN_PRODUCTS = _with(CTE_CLEAN_PRODUCTS, "SELECT * FROM clean_products")
-CLEAN_SALES = _with(CTE_CLEAN_SALES, "SELECT * FROM clean_sales")
+CLEAN_SALES = _with(CTE_CLEAN_SALES, "SELECT * EXCLUDE (raw_order_dt, fixed) FROM clean_sales")
 CLEAN_SALES_REPAIRED = _with(
     CTE_CLEAN_SALES + "," + CTE_CLEAN_SALES_REPAIRED,
-    "SELECT * EXCLUDE (date_source) FROM clean_sales_repaired",
+    "SELECT * EXCLUDE (date_source, raw_order_dt, fixed) FROM clean_sales_repaired",
 )
 CLEAN_DEMOGRAPHICS = _with(CTE_CLEAN_DEMOGRAPHICS, "SELECT * FROM clean_demographics")
 CLEAN_LOCATIONS = _with(CTE_CLEAN_LOCATIONS, "SELECT * FROM clean_locations")

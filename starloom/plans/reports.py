@@ -182,7 +182,10 @@ def new_customers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _age_band(birthdate, at):
-    age = F.floor(F.months_between(at, birthdate) / 12)
+    """Age band from full years of age at ``at``: the year difference, less one before the birthday."""
+    before_birthday = (F.month(at) < F.month(birthdate)) | (
+        (F.month(at) == F.month(birthdate)) & (F.dayofmonth(at) < F.dayofmonth(birthdate)))
+    age = F.year(at) - F.year(birthdate) - F.when(before_birthday, 1).otherwise(0)
     return (F.when(birthdate.isNull(), F.lit(None).cast("string"))
             .when(age < 25, "<25").when(age < 35, "25-34").when(age < 45, "35-44")
             .when(age < 55, "45-54").when(age < 65, "55-64").otherwise("65+"))
