@@ -41,6 +41,7 @@ from starloom.schemas import (
     RAW_TABLES,
     TableSpec,
 )
+from starloom.sources.catalog import register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
 from starloom.sources.publish import commit_versions, publish, read_published, write_version
 
@@ -175,6 +176,7 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profi
         lines = fact_lines_literal(tr["crm_sales_details"], dim_c, dim_p)
     written[f"{CURATED}.fact_sales"] = write_version(number_facts(lines), warehouse, f"{CURATED}.fact_sales", run)
     commit_versions(spark, warehouse, written, checks=check_star)
+    register_published(spark, warehouse)
     counts = {name.rpartition(".")[2]: spark.read.parquet(path).count() for name, path in written.items()}
     return _summary(spark, counts, "row_count")
 

@@ -81,8 +81,6 @@ def commit_versions(
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = [(name, path, seq + 1, now) for name, path in written.items()]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
-    for name, path in written.items():
-        spark.read.parquet(path).createOrReplaceTempView(name.rpartition(".")[2])
     return dict(written)
 
 
