@@ -300,3 +300,16 @@ def approx_top_products_by_lines_job(spark: SparkSession, root: str, share: floa
     return (per_number.select("*", one).join(F.broadcast(total.select("*", one)), "__one")
             .where(F.col("approx_lines") >= F.col("__total") * F.lit(share))
             .select("product_number", "approx_lines"))
+
+
+def revenue_by_subcategory_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and lines per product category, subcategory and order month (category and
+    subcategory from each line's product version; NULL values and undated lines are groups)."""
+    s = repaired_star(spark, root)
+    agg = s.fact_lines.groupBy("product_key", _year().alias("order_year"), _month().alias("order_month")).agg(
+        _revenue().alias("__rev"), F.sum("quantity").cast("bigint").alias("__qty"), _rows().alias("__lines"))
+    p = s.dim_products.select(F.col("product_key").alias("__pk"), "category", "subcategory")
+    return lookup(agg, p, ["product_key"], ["__pk"]).groupBy(
+        "category", "subcategory", "order_year", "order_month").agg(
+        _revenue("__rev").alias("revenue"), F.sum("__qty").cast("bigint").alias("quantity"),
+        F.sum("__lines").cast("bigint").alias("lines"))

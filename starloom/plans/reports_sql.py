@@ -131,3 +131,7 @@ CUSTOMER_ORDER_GAPS = _star("""SELECT customer_key, count(*) AS order_days, avg(
 FROM (SELECT customer_key, order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS gap
       FROM (SELECT DISTINCT customer_key, order_date FROM fact_lines WHERE order_date IS NOT NULL))
 GROUP BY customer_key""")
+
+REVENUE_BY_SUBCATEGORY_MONTH = _star(f"""SELECT p.category, p.subcategory, {_YEAR} AS order_year, {_MONTH} AS order_month,
+       CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS revenue, sum(f.quantity) AS quantity, count(*) AS lines
+FROM {_FP} GROUP BY 1, 2, 3, 4""")

@@ -19,6 +19,7 @@ REPORTS = [
     "current_products", "customer_sales_summary", "customers_without_sales", "new_customers_by_month",
     "sales_by_demographics", "shipping_lead_times", "order_size_distribution", "customer_cohort_retention",
     "sales_rollup_country_category", "running_revenue_by_day", "customer_order_gaps",
+    "revenue_by_subcategory_month",
 ]
 # Queries over the repaired customer dimension, which must refuse the odd tables' conflicting ERP ids.
 NEED_REPAIRED_CUSTOMERS = {
