@@ -62,7 +62,6 @@ def dim_customers(customers: DataFrame, demographics_raw: DataFrame, locations_r
     different rows fails the job (``CheckFailed``)."""
     z = cleaning.clean_demographics(demographics_raw, as_of, strip_id=True).distinct()
     loc = cleaning.clean_locations(locations_raw).distinct()
-    z, loc = materialize(z), materialize(loc)
     require_unique(z, ["cid"], "erp_cust_az12")
     require_unique(loc, ["cid"], "erp_loc_a101")
     c = customers.withColumn("__key5", key_suffix("cst_key"))
@@ -233,9 +232,10 @@ class Extracts:
 
 
 def build_products(x: Extracts) -> DataFrame:
+    """The product dimension (already written once by its key assignment)."""
     categories = cleaning.clean_categories(x.categories)
     small = sized_broadcast(categories)
-    return materialize(dim_products(cleaning.clean_products(x.products), small if small is not None else categories))
+    return dim_products(cleaning.clean_products(x.products), small if small is not None else categories)
 
 
 def build_star(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None = None,
@@ -246,11 +246,11 @@ def build_star(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None
     customers = materialize(cleaning.clean_customers(x.customers))
     dim_p = products if products is not None else build_products(x)
     if profile == REPAIRED:
-        dim_c = materialize(dim_customers(customers, x.demographics, x.locations, as_of))
+        dim_c = dim_customers(customers, x.demographics, x.locations, as_of)
         sales = cleaning.clean_sales_repaired(x.sales, x.fixes)
         lines = fact_lines(sales, dim_c, dim_p)
     else:
-        dim_c = materialize(dim_customers_literal(customers, x.demographics, x.locations, as_of))
+        dim_c = dim_customers_literal(customers, x.demographics, x.locations, as_of)
         sales = materialize(cleaning.clean_sales(x.sales, x.fixes))
         lines = fact_lines_literal(sales, dim_c, dim_p)
     return Star(profile, dim_c, dim_p, lines)
