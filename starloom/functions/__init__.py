@@ -1,7 +1,7 @@
 """Column expressions used by the cleaning jobs. Each takes and returns a ``Column`` and runs inside
 whole-stage code generation (built-in Spark functions only)."""
 
-from starloom.functions.dates import date_to_int, int_to_date, null_if_future, today
+from starloom.functions.dates import date_to_int, int_to_date, null_if_future, parse_date, today
 from starloom.functions.numbers import floor_at_zero, magnitude, unit_price
 from starloom.functions.text import (
     decode,
@@ -30,6 +30,7 @@ __all__ = [
     "key_suffix",
     "magnitude",
     "null_if_future",
+    "parse_date",
     "replace_text",
     "strip",
     "today",

@@ -37,6 +37,11 @@ def date_to_int(c: Column | str) -> Column:
     return (F.year(c) * F.lit(10000) + F.month(c) * F.lit(100) + F.dayofmonth(c)).cast("int")
 
 
+def parse_date(c: Column | str) -> Column:
+    """Text as a date (``yyyy-MM-dd``), NULL when it is not a valid date."""
+    return F.try_to_date(_col(c))
+
+
 def today() -> Column:
     return F.current_date()
 

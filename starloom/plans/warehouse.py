@@ -181,11 +181,15 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profi
     return _summary(spark, counts, "row_count")
 
 
-def write_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
+def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = 8) -> DataFrame:
     """Write the fact partitioned by order year and month (undated rows in a partition of their
-    own), replacing only the partitions being written. Returns rows stored per partition."""
+    own), replacing only the partitions being written. Returns rows stored per partition.
+
+    Rows are spread over ``files_per_month`` writer tasks per month (by a hash of the sales key),
+    so a month holding a large share of the sales is written by several tasks, not one."""
+    spread = F.pmod(F.xxhash64("sales_key"), F.lit(files_per_month))
     (fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-     .repartition("order_year", "order_month")
+     .repartition("order_year", "order_month", spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_year", "order_month").parquet(path))
     stored = fact.sparkSession.read.parquet(path)

@@ -46,16 +46,24 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_csv_strict(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def _reader(spark: SparkSession, multi_line: bool):
+    reader = spark.read.options(**_READ_OPTIONS)
+    return reader if multi_line else reader.option("multiLine", "false")
+
+
+def read_csv_strict(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV extract binding fields to the declared columns **by position**.
 
     The header line is skipped, an empty field becomes NULL and any other text (blanks included) is
     kept. Values are converted to the declared types; a value that does not convert, text over its
     declared length, or a record with the wrong number of fields raises ``CheckFailed`` (or Spark's
-    malformed-record error) before anything is written."""
+    malformed-record error) before anything is written.
+
+    ``multi_line=False`` splits large files across tasks but requires records without line breaks
+    inside quoted fields."""
     schema = StructType(spec.string_schema.fields + [StructField(CORRUPT, StringType(), True)])
     parsed = runtime.materialize(
-        spark.read.options(**_READ_OPTIONS)
+        _reader(spark, multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)
@@ -84,13 +92,14 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).csv(path).columns
 
 
-def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec) -> LenientRead:
+def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> LenientRead:
     """Read a headed CSV extract binding fields **by header name** (ignoring case).
 
     Every field is stripped of whitespace and a blank field becomes NULL. Records with the wrong
     number of fields are set aside as rejects (with their file and raw text) and blank lines are
     counted; neither stops the load. A value that does not convert to its declared type raises
-    ``CheckFailed``. A header-only file gives an empty table."""
+    ``CheckFailed``. A header-only file gives an empty table. ``multi_line`` as in
+    ``read_csv_strict``."""
     header = header_columns(spark, path)
     wanted = {c.lower(): c for c in spec.names}
     unknown = [h for h in header if h.lower() not in wanted]
@@ -100,7 +109,7 @@ def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec) -> Lenient
     schema = StructType([StructField(h, StringType(), True) for h in header]
                         + [StructField(CORRUPT, StringType(), True)])
     parsed = runtime.materialize(
-        spark.read.options(**_READ_OPTIONS)
+        _reader(spark, multi_line)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema)

@@ -121,3 +121,10 @@ def test_clean_products_rebuilds_end_dates_and_defaults_lines(spark):
         3: ("HL-U5", "AC_HE", Decimal("0.00"), "Other", None),
         4: ("ZX-9", "ZZ_ZZ", Decimal("7.00"), None, None),
     }
+
+
+def test_parse_date_gives_null_for_invalid_text(spark):
+    from starloom.functions import parse_date
+
+    df = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("junk",), (None,)], "s string")
+    assert [r[0] for r in df.select(parse_date("s")).collect()] == [dt.date(2024, 2, 29), None, None, None]
