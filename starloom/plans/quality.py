@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import int_to_date
 from starloom.functions.text import empty_to_null, key_suffix, strip
 from starloom.operators.checks import foreign_key_violations, primary_key_violations
-from starloom.operators.frames import load_pass, nulls_from_empty
+from starloom.operators.frames import nulls_from_empty
 from starloom.operators.history import keep_latest
 from starloom.operators.joins import lookup
 from starloom.operators.profile import column_profile, distinct_values, repeated_rows, union_all

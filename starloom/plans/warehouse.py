@@ -29,18 +29,7 @@ from starloom.plans.star import (
     fact_lines_literal,
     number_facts,
 )
-from starloom.schemas import (
-    CLEAN_TABLES,
-    CRM_CUST_INFO,
-    CRM_PRD_INFO,
-    CRM_SALES_DETAILS,
-    ERP_CUST_AZ12,
-    ERP_LOC_A101,
-    ERP_PX_CAT_G1V2,
-    FACT_FOREIGN_KEYS,
-    RAW_TABLES,
-    TableSpec,
-)
+from starloom.schemas import CLEAN_TABLES, FACT_FOREIGN_KEYS, RAW_TABLES, TableSpec
 from starloom.sources.catalog import register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
 from starloom.sources.publish import commit_versions, publish, read_published, write_version

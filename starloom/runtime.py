@@ -64,10 +64,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    work_dir(spark)
-
-
 def materialize(df, label: str = "stage"):
     """Write ``df`` as Parquet to a fresh folder of the shared work area and read it back.
 
