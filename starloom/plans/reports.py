@@ -42,13 +42,18 @@ def _rows():
 
 
 def revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, orders, buying customers and units per order month (undated rows in one group)."""
+    """Revenue, orders, buying customers and units per order month (undated rows in one group).
+
+    Lines are first reduced to one row per (month, order, customer), so the two distinct counts
+    run over about one row per order instead of one per line."""
     f = repaired_star(spark, root).fact_lines
-    return f.groupBy(_year().alias("order_year"), _month().alias("order_month")).agg(
-        _revenue().alias("revenue"),
+    pairs = f.groupBy(_year().alias("order_year"), _month().alias("order_month"), "order_number",
+                      "customer_key").agg(_revenue().alias("__rev"), F.sum("quantity").alias("__qty"))
+    return pairs.groupBy("order_year", "order_month").agg(
+        _revenue("__rev").alias("revenue"),
         F.count_distinct("order_number").cast("bigint").alias("orders"),
         F.count_distinct("customer_key").cast("bigint").alias("customers"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("__qty").cast("bigint").alias("quantity"),
     )
 
 
