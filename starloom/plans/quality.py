@@ -167,14 +167,18 @@ def inconsistent_order_headers_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose lines disagree on customer, order date or ship date."""
     x = Extracts.read(spark, root)
     s = cleaning.clean_sales(x.sales, x.fixes)
-    od = int_to_date("sls_order_dt")
-    sd = int_to_date("sls_ship_dt")
-    per = s.groupBy("sls_ord_num").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
+    # Lines are first reduced to distinct (order, customer, order date, ship date) combinations,
+    # so the three distinct counts run over a few rows per order.
+    combos = s.groupBy(
+        "sls_ord_num", "sls_cust_id", int_to_date("sls_order_dt").alias("od"),
+        int_to_date("sls_ship_dt").alias("sd"),
+    ).agg(F.count(F.lit(1)).alias("__n"))
+    per = combos.groupBy("sls_ord_num").agg(
+        F.sum("__n").cast("bigint").alias("lines"),
         F.count_distinct("sls_cust_id").cast("bigint").alias("customers"),
-        F.count_distinct(od).cast("bigint").alias("order_dates"),
-        F.count_distinct(sd).cast("bigint").alias("ship_dates"),
-        _count_if(od.isNull()).alias("invalid_order_dates"),
+        F.count_distinct("od").cast("bigint").alias("order_dates"),
+        F.count_distinct("sd").cast("bigint").alias("ship_dates"),
+        F.sum(F.when(F.col("od").isNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("invalid_order_dates"),
     )
     return per.where((F.col("customers") > 1) | (F.col("order_dates") > 1) | (F.col("ship_dates") > 1))
 
