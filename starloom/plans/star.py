@@ -1,10 +1,9 @@
 """Curated star schema: customer and product dimensions and the sales fact, in two profiles.
 
-``repaired`` (the default) computes what the pipeline intends: ERP ids are matched on the customer
-number's last five characters, each sale is matched to the one product version valid on its order
-date, and undated orders are imputed. ``literal`` reproduces the original pipeline's arithmetic,
-including its full-key ERP match and the version-squared multiplication of sales, so its totals can
-be compared (see ``starloom.plans.quality``).
+``repaired`` (the default): ERP ids are matched on the customer number's last five characters, each
+sale is matched to the one product version valid on its order date, and undated orders are imputed.
+``literal`` keeps a full-key ERP match and joins product versions twice, so each sale repeats once per
+version squared; its totals are compared with the repaired ones in ``starloom.plans.quality``.
 """
 
 from __future__ import annotations
@@ -73,7 +72,7 @@ def dim_customers(customers: DataFrame, demographics_raw: DataFrame, locations_r
 
 def dim_customers_literal(customers: DataFrame, demographics_raw: DataFrame, locations_raw: DataFrame,
                           as_of: dt.date | str | None = None) -> DataFrame:
-    """The customer dimension as the original pipeline computes it: ERP rows match the whole
+    """The customer dimension of the literal profile: ERP rows match the whole
     customer number, and repeated ERP ids multiply the customer."""
     z = cleaning.clean_demographics(demographics_raw, as_of)
     loc = cleaning.clean_locations(locations_raw)
@@ -170,9 +169,9 @@ def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFr
 
 
 def fact_lines_literal(sales: DataFrame, customers_literal: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales lines as the original pipeline joins them: every customer row with the sale's customer
+    """Sales lines of the literal profile: every customer row with the sale's customer
     id, times every product version with the sale's product number, repeated once more per version
-    (the original joins the versions twice); NULL keys match each other."""
+    (versions are joined twice); NULL keys match each other."""
     s = _dated(sales)
     cust = customers_literal.select(F.col("customer_id").alias("__cid"), "customer_key")
     versions = products.select(

@@ -102,7 +102,7 @@ def export_clean_csv(spark: SparkSession, extracts: Extracts, out_root: str,
 # ------------------------------------------------------------------ full refresh
 
 def cleaned_tables(x: Extracts, as_of: dt.date | str | None = None, profile: str = REPAIRED) -> dict[str, DataFrame]:
-    """The six cleaned tables (sales cleaned as the original pipeline does)."""
+    """The six cleaned tables (sales with the listed order-date corrections only)."""
     return {
         "crm_cust_info": cleaning.clean_customers(x.customers),
         "crm_prd_info": cleaning.clean_products(x.products),
