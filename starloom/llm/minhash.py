@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import runtime
@@ -17,6 +17,8 @@ from starloom.llm.components import connected_components
 BANDS, BAND_ROWS = 20, 6
 #: How far the signatures' estimate may lie below the threshold before a pair is given up: four standard deviations.
 MARGIN = 0.14
+#: Members of a bucket that one task puts in order.
+PART = 1_000
 _DRAWN = np.random.default_rng(20_240_601).integers(0, 1 << 63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
 #: The hash functions x -> a * x + b (mod 2^64), a odd.
 FACTORS, SUMMANDS = _DRAWN[0] << np.uint64(1) | np.uint64(1), _DRAWN[1]
@@ -105,19 +107,44 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets reach the threshold, after a look at their signatures."""
-    side = lambda table, column, name, key: table.select(F.col("doc_id").alias(key), F.col(column).alias(name))
     estimate = F.pandas_udf(agreement, "double")
+    side = lambda column, name, key: candidates.select(F.col("doc_id").alias(key), F.col(column).alias(name))
     near = runtime.materialize(
-        pairs.join(side(sketches, "signature", "sa", "a"), "a").join(side(sketches, "signature", "sb", "b"), "b")
+        pairs.join(side("signature", "sa", "a"), "a").join(side("signature", "sb", "b"), "b")
         .where(estimate("sa", "sb") >= percent / 100 - MARGIN).select("a", "b"), "near")
-    ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    sets = runtime.materialize(
-        shingle_sets(docs.join(ids, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "sets")
     common = F.size(F.array_intersect("ha", "hb"))
-    return (near.join(side(sets, "shingles", "ha", "a"), "a").join(side(sets, "shingles", "hb", "b"), "b")
-            .where(100 * common >= percent * (F.size("ha") + F.size("hb") - common)).select("a", "b"))
+    return runtime.materialize(
+        near.join(side("shingles", "ha", "a"), "a").join(side("shingles", "hb", "b"), "b")
+        .where(100 * common >= percent * (F.size("ha") + F.size("hb") - common)).select("a", "b"), "links")
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket member with the bucket's smallest id, and with its neighbour in an order that differs from
+    band to band: pairs in proportion to the members, which join nearly all that belongs together."""
+    place = F.xxhash64("band", "doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / PART)).alias("part")
+    neighbour = F.lag("doc_id").over(Window.partitionBy("band", "hash", "part").orderBy("place", "doc_id"))
+    chained = members.select("band", "hash", "doc_id", part, place.alias("place")).select("doc_id", neighbour.alias("other"))
+    pairs = members.select("doc_id", F.col("hub").alias("other")).union(chained).where("doc_id <> other")
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def _crossing_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair of bucket members that lie in different components: all members outside the bucket's
+    largest component with all of the others."""
+    bucket = ["band", "hash"]
+    named = members.where("n > 2").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        *bucket, "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = (named.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy(*bucket).agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                     F.count(F.lit(1)).alias("components")).where("components > 1"))
+    mixed = runtime.materialize(named.join(largest, bucket), "mixed")
+    strays = mixed.where("component <> main").select(*bucket, F.col("doc_id").alias("x"), F.col("component").alias("cx"))
+    others = mixed.select(*bucket, F.col("doc_id").alias("y"), F.col("component").alias("cy"))
+    return strays.join(others, bucket).where("cx <> cy").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,37 +155,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     the document of that id). Documents without words stay alone. Rows that repeat an id get one result
     each. Rows without an id have no component and are kept.
 
-    Documents with equal sets count as one. The others meet in the buckets of their signature's bands. A
-    bucket's members are first compared with its smallest id, which joins most groups without comparing
-    all pairs. Then only members that this left in another component are compared with the rest of
-    their bucket, so no link between components is missed. Every link is confirmed on the full sets."""
+    Documents with equal sets count as one. The others meet in the buckets of their signature's bands. A few
+    pairs per member join most of each bucket without comparing all pairs. Then every pair of members that
+    this left in different components is compared too, so no link between components is missed. Every
+    link is confirmed on the full sets."""
     sketches = runtime.materialize(sketch_documents(docs, words), "sketches")
     same = (sketches.where("n_shingles > 0 and doc_id is not null")
             .groupBy("content").agg(F.min("doc_id").alias("first")))
-    firsts = runtime.materialize(
-        sketches.join(same, (sketches["content"] == same["content"]) & (sketches["doc_id"] == same["first"]),
-                      "left_semi").dropDuplicates(["doc_id"]), "distinct")
+    firsts = same.select(F.col("first").alias("doc_id")).join(sketches.select("doc_id", "bands"), "doc_id").distinct()
     members = firsts.select("doc_id", F.posexplode("bands").alias("band", "hash"))
+    members = runtime.materialize(members, "bands")
     hubs = members.groupBy("band", "hash").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = runtime.materialize(members.join(hubs, ["band", "hash"]), "buckets")
-    tried = runtime.materialize(
-        members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = runtime.materialize(_similar(tried, firsts, docs, words, percent), "links")
-
-    groups = runtime.materialize(connected_components(links, "a", "b"), "groups")
-    named = members.where("n > 2").join(groups, members["doc_id"] == groups["node"], "left").select(
-        "band", "hash", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    main = groups.select(F.col("node").alias("hub"), F.col("component").alias("main"))
-    strays = named.join(main, "hub", "left").where(F.col("component") != F.coalesce("main", "hub")).select(
-        "band", "hash", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    others = named.where("doc_id <> hub").select("band", "hash", F.col("doc_id").alias("y"), F.col("component").alias("cy"))
-    crossing = strays.join(others, ["band", "hash"]).where("cx <> cy").select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.union(_similar(runtime.materialize(crossing, "pairs"), firsts, docs, words, percent))
 
+    # The ids grow with the corpus, so they are never broadcast: texts and signatures move to them once.
+    ids = members.select("doc_id").distinct().hint("merge")
+    sets = shingle_sets(docs.join(ids, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"])
+    candidates = runtime.materialize(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]).join(sets, "doc_id"), "sets")
+
+    tried = runtime.materialize(_first_pairs(members), "pairs")
+    links = _similar(tried, candidates, percent)
     groups = connected_components(links, "a", "b")
+    crossing = runtime.materialize(_crossing_pairs(members, groups).join(tried, ["a", "b"], "left_anti"), "pairs")
+    groups = connected_components(links.union(_similar(crossing, candidates, percent)), "a", "b")
+
     component = F.coalesce("component", "first", "doc_id")
-    return (sketches.join(same, "content", "left").join(groups, F.col("first") == F.col("node"), "left")
+    return (sketches.select("doc_id", "n_shingles", "content").join(same, "content", "left")
+            .join(groups, F.col("first") == F.col("node"), "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, component).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
