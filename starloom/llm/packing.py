@@ -55,13 +55,16 @@ def cutting_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray
     # Slightly uneven needs keep the simplex steps from going in circles among equal solutions.
     need = counts[present] * (1 + 1e-4 * np.random.default_rng(7).random(len(present)))
     basis = np.diag((capacity // present).astype(float))
+    fewest, idle = np.inf, 0
     while True:  # no pattern worth more than 1 + x proves the solution to be within x of the best
         prices = np.linalg.solve(basis.T, np.ones(len(present)))
         values = np.zeros(capacity + 1)
         values[present] = prices
         worth, pattern = best_pattern(values, capacity)
-        uses = np.linalg.solve(basis, need)
-        if worth <= 1 + LEAST_GAIN:
+        uses = np.maximum(np.linalg.solve(basis, need), 0)
+        idle = 0 if uses.sum() < fewest * (1 - LEAST_GAIN) else idle + 1
+        fewest = fewest if idle else uses.sum()
+        if worth <= 1 + LEAST_GAIN or idle > 2 * len(present):  # done, or steps no longer save anything
             break
         entering = np.linalg.solve(basis, pattern[present])
         ratios = np.where(entering > 1e-9, uses / np.maximum(entering, 1e-9), np.inf)
@@ -70,8 +73,9 @@ def cutting_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray
     for column, times in zip(basis.T, np.floor(uses + 1e-6).astype(int)):
         pattern = np.zeros(capacity + 1, dtype=int)
         pattern[present] = np.rint(column).astype(int)
-        if times > 0 and (pattern * times <= left).all():
-            plan.append((pattern, int(times)))
+        times = min(int(times), *(left[pattern > 0] // pattern[pattern > 0]).tolist())
+        if times > 0:
+            plan.append((pattern, times))
             left -= pattern * times
     rest: list[np.ndarray] = []
     room: list[int] = []
