@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: The only text form of a date; Spark's casts would also take a year alone or text behind the date.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,7 +43,7 @@ def date_to_int(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """Text as a date (``yyyy-MM-dd``), NULL when it is not a valid date."""
-    return F.try_to_date(_col(c))
+    return F.when(_col(c).rlike(ISO_DATE), F.try_to_date(_col(c)))
 
 
 def today() -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ISO_DATE
 from starloom.schemas import TableSpec
 
 
@@ -25,6 +26,8 @@ def conform(df: DataFrame, spec: TableSpec, table: str | None = None) -> DataFra
         src = F.col(col.name)
         target = src.try_cast(col.dtype) if col.dtype.simpleString() != "string" else src
         bad = src.isNotNull() & target.isNull()
+        if col.dtype.simpleString() == "date":
+            bad = bad | ~src.rlike(ISO_DATE)
         if col.max_length:
             bad = bad | (F.length(src) > F.lit(col.max_length))
         converted.append(target.alias(col.name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_to_int, int_to_date
-from starloom.operators.joins import lookup, sized_broadcast
+from starloom.operators.joins import lookup
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], latest: str, tie_breakers: Sequence[str]) -> DataFrame:
@@ -54,8 +54,7 @@ def impute_order_date(
 
     Valid lines never leave their partition. Only orders that have a line needing repair are
     reduced (map-side combined) to their two candidate dates: those order numbers are usually few,
-    so they filter all lines through a broadcast semi-join after a size check, and the repairs are
-    joined back to the broken lines only. With ``source`` set, a column of that name says where each
+    so Spark can broadcast them to filter all lines, and the repairs are joined back to the broken lines only. With ``source`` set, a column of that name says where each
     date came from: 'own', 'order', 'shipping' or 'none'."""
     d = int_to_date(F.col(date))
     s = int_to_date(F.col(ship))
@@ -64,9 +63,7 @@ def impute_order_date(
         valid = valid.withColumn(source, F.lit("own"))
     broken = df.where(d.isNull())
     broken_orders = broken.select(F.col(order).alias("__bo")).where(F.col("__bo").isNotNull()).distinct()
-    small = sized_broadcast(broken_orders)
-    orders = small if small is not None else broken_orders
-    lines_of_broken = df.join(orders, df[order] == orders["__bo"], "left_semi")
+    lines_of_broken = df.join(broken_orders, df[order] == broken_orders["__bo"], "left_semi")
     per_order = lines_of_broken.groupBy(F.col(order).alias("__ord")).agg(
         F.min(d).alias("__order_min"), F.min(s).alias("__ship_min")
     )

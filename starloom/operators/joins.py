@@ -1,56 +1,12 @@
-"""Lookups (left equi-joins) that stay fast when one side is small or one key is hot.
-
-A lookup broadcasts the right side only after counting that it fits under
-``starloom.broadcast.maxRows``. Otherwise it shuffles both sides, and keys holding a large share of
-the left side are salted: their left rows are spread over several buckets and the matching right
-rows are copied to each bucket, so no single task receives a hot key's rows. The hot-key list is
-bounded by construction (at most ``1 / starloom.skew.hotKeyFraction`` keys can qualify).
-"""
+"""Lookups: equi-joins that leave the choice of join to Spark, with salting on request."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom import runtime
-
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``None``."""
-    limit = runtime.broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else None
-
-
-def _key_condition(left: DataFrame, right: DataFrame, left_on, right_on, null_safe: bool) -> Column:
-    cond = None
-    for lk, rk in zip(left_on, right_on):
-        c = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float | None = None) -> list[tuple]:
-    """Key values holding at least ``fraction`` of ``df``'s rows. Counting is map-side combined, and
-    at most ``ceil(1 / fraction)`` values can qualify, so the result is small by construction."""
-    spark = df.sparkSession
-    frac = runtime.hot_key_fraction(spark) if fraction is None else fraction
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(2, math.ceil(total * frac))
-    cap = math.ceil(1 / frac) + 1
-    rows = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= threshold)
-        .limit(cap)
-        .collect()
-    )
-    return [tuple(r[k] for k in keys) for r in rows]
-
 
 def lookup(
     left: DataFrame,
@@ -60,58 +16,21 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     condition=None,
-    broadcast_max_rows: int | None = None,
+    salt: int = 1,
 ) -> DataFrame:
     """Join ``right`` onto ``left`` on ``left_on = right_on`` (plus an optional extra condition built
     by ``condition(left, right)``). Column names of the two sides must not overlap.
 
-    ``null_safe`` makes NULL keys match each other. Returns all columns of both sides."""
-    left_on, right_on = list(left_on), list(right_on)
-    small = sized_broadcast(right, broadcast_max_rows)
-    if small is not None:
-        cond = _key_condition(left, small, left_on, right_on, null_safe)
-        if condition is not None:
-            cond = cond & condition(left, small)
-        return left.join(small, cond, how)
-
-    spark = left.sparkSession
-    hot = hot_keys(left, left_on)
-    if not hot:
-        cond = _key_condition(left, right, left_on, right_on, null_safe)
-        if condition is not None:
-            cond = cond & condition(left, right)
-        return left.join(right, cond, how)
-
-    buckets = runtime.salt_buckets(spark)
-    key_types = {f.name: f.dataType for f in left.schema.fields}
-    from pyspark.sql.types import StructField, StructType
-
-    hot_schema = StructType([StructField(f"__hot{i}", key_types[k], True) for i, k in enumerate(left_on)])
-    hot_df = spark.createDataFrame(hot, hot_schema).withColumn("__is_hot", F.lit(True))
-
-    def mark(df: DataFrame, keys: list[str]) -> DataFrame:
-        h = F.broadcast(hot_df)
-        cond = None
-        for i, k in enumerate(keys):
-            c = df[k].eqNullSafe(h[f"__hot{i}"])
-            cond = c if cond is None else cond & c
-        cols = [df[c] for c in df.columns] + [F.coalesce(h["__is_hot"], F.lit(False)).alias("__is_hot")]
-        return df.join(h, cond, "left").select(*cols)
-
-    lcols = left.columns
-    salted_left = mark(left, left_on).withColumn(
-        "__salt_l",
-        F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(buckets)))
-        .otherwise(F.lit(0)),
-    ).drop("__is_hot")
-    salted_right = mark(right, right_on).withColumn(
-        "__salt_r",
-        F.explode(
-            F.when(F.col("__is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("__is_hot")
-    cond = _key_condition(salted_left, salted_right, left_on, right_on, null_safe)
-    cond = cond & (salted_left["__salt_l"] == salted_right["__salt_r"])
-    if condition is not None:
-        cond = cond & condition(salted_left, salted_right)
-    return salted_left.join(salted_right, cond, how).drop("__salt_l", "__salt_r")
+    Spark picks the join by the sides' sizes in bytes and splits skewed partitions as it runs. ``salt`` above
+    1 also spreads every key of ``left`` over that many tasks, at the price of as many copies of
+    ``right``: for keys so hot that splitting does not suffice. ``null_safe`` makes NULL keys match each
+    other. Returns all columns of both sides."""
+    columns = [*left.columns, *right.columns]
+    if salt > 1:
+        left = left.withColumn("__salt_l", F.pmod(F.xxhash64(*left.columns), F.lit(salt)))
+        right = right.withColumn("__salt_r", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        left_on, right_on = [*left_on, "__salt_l"], [*right_on, "__salt_r"]
+    on = F.lit(True) if condition is None else condition(left, right)
+    for a, b in zip(left_on, right_on):
+        on = on & (left[a].eqNullSafe(right[b]) if null_safe else left[a] == right[b])
+    return left.join(right, on, how).select(*columns)

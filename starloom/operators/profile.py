@@ -26,7 +26,7 @@ def distinct_values(df: DataFrame, columns: Sequence[str], table: str) -> DataFr
 
 
 def _count_if(cond):
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return F.count(F.when(cond, 1)).cast("bigint")
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
@@ -37,7 +37,7 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         c = F.col(f.name)
         is_str = isinstance(f.dataType, StringType)
         aggs += [
-            F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("bigint").alias(f"{f.name}__nulls"),
+            _count_if(c.isNull()).alias(f"{f.name}__nulls"),
             (_count_if(c == F.lit("")) if is_str else F.lit(None).cast("bigint")).alias(f"{f.name}__empty"),
             (_count_if(is_blank(c)) if is_str else F.lit(None).cast("bigint")).alias(f"{f.name}__blank"),
             (_count_if(is_padded(c)) if is_str else F.lit(None).cast("bigint")).alias(f"{f.name}__padded"),

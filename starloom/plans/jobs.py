@@ -7,8 +7,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom import runtime
+from starloom.operators.checks import require_foreign_key, require_primary_key
 from starloom.plans import cleaning, star
 from starloom.plans.star import LITERAL, REPAIRED, Extracts, build_products, build_star
+from starloom.schemas import FACT_FOREIGN_KEYS
+
+
+def _written(df: DataFrame, key: str, table: str) -> DataFrame:
+    """Write a curated table and fail if ``key`` is NULL or repeated in it."""
+    table_rows = runtime.materialize(df, table)
+    require_primary_key(table_rows, key, table)
+    return table_rows
 
 
 def clean_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +53,8 @@ def clean_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customers_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     x = Extracts.read(spark, root)
-    return star.dim_customers(cleaning.clean_customers(x.customers), x.demographics, x.locations, as_of)
+    return _written(star.dim_customers(cleaning.clean_customers(x.customers), x.demographics, x.locations, as_of),
+                    "customer_key", "dim_customers")
 
 
 def dim_customers_literal_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -52,7 +63,7 @@ def dim_customers_literal_job(spark: SparkSession, root: str, as_of: dt.date | s
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_products(Extracts.read(spark, root))
+    return _written(build_products(Extracts.read(spark, root)), "product_key", "dim_products")
 
 
 def preview_products_job(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
@@ -61,7 +72,11 @@ def preview_products_job(spark: SparkSession, root: str, rows: int = 10) -> Data
 
 
 def fact_sales_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
-    return build_star(Extracts.read(spark, root), REPAIRED, as_of).fact_sales()
+    built = build_star(Extracts.read(spark, root), REPAIRED, as_of)
+    fact = _written(built.fact_sales(), "sales_key", "fact_sales")
+    for fact_key, dimension, key in FACT_FOREIGN_KEYS:
+        require_foreign_key(fact, getattr(built, dimension), fact_key, key, "fact_sales")
+    return fact
 
 
 def fact_sales_literal_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
@@ -70,7 +85,6 @@ def fact_sales_literal_job(spark: SparkSession, root: str, as_of: dt.date | str
 
 def export_clean_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Export every cleaned table as headed CSV under a fresh folder of the work area."""
-    from starloom import runtime
     from starloom.plans.warehouse import export_clean_csv
 
     return export_clean_csv(spark, Extracts.read(spark, root), runtime.new_run_dir(spark, "export"))
@@ -79,7 +93,6 @@ def export_clean_csv_job(spark: SparkSession, root: str) -> DataFrame:
 def build_warehouse_job(spark: SparkSession, root: str, profile: str = REPAIRED,
                         as_of: dt.date | str | None = None) -> DataFrame:
     """Full refresh into a fresh warehouse folder of the work area; returns published row counts."""
-    from starloom import runtime
     from starloom.plans.warehouse import build_warehouse
 
     return build_warehouse(spark, root, runtime.new_run_dir(spark, "warehouse"), profile, as_of)
@@ -87,7 +100,6 @@ def build_warehouse_job(spark: SparkSession, root: str, profile: str = REPAIRED,
 
 def write_fact_by_month_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Write the repaired fact partitioned by order month; returns rows per stored partition."""
-    from starloom import runtime
     from starloom.plans.warehouse import write_fact_by_month
 
     return write_fact_by_month(fact_sales_job(spark, root, as_of), runtime.new_run_dir(spark, "fact_by_month"))

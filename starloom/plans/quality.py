@@ -249,7 +249,7 @@ def uncategorized_products_job(spark: SparkSession, root: str) -> DataFrame:
     products = build_products(x)
     ids = cleaning.clean_categories(x.categories).select(F.col("id").alias("__id")).where(
         F.col("__id").isNotNull()).distinct()
-    missing = products.join(F.broadcast(ids), products["category_id"] == ids["__id"], "left_anti")
+    missing = products.join(ids, products["category_id"] == ids["__id"], "left_anti")
     return missing.groupBy("category_id").agg(
         F.count_distinct("product_number").cast("bigint").alias("product_numbers"),
         F.count(F.lit(1)).cast("bigint").alias("versions"))

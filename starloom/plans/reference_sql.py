@@ -143,8 +143,10 @@ _DIM_CUSTOMER_COLUMNS = """c.cst_id AS customer_id, c.cst_key AS customer_number
          c.cst_gndr AS gender, z.bdate AS birthdate, c.cst_create_date AS create_date"""
 
 CTE_DIM_CUSTOMERS = f"""
-erp_z AS (SELECT DISTINCT cid, bdate, gen FROM clean_demographics_stripped),
-erp_l AS (SELECT DISTINCT cid, cntry FROM clean_locations),
+erp_z AS (SELECT cid, CASE WHEN count(DISTINCT bdate) = 1 THEN min(bdate) END AS bdate
+  FROM clean_demographics_stripped GROUP BY cid),
+erp_l AS (SELECT cid, CASE WHEN count(DISTINCT cntry) = 1 THEN min(cntry) END AS cntry
+  FROM clean_locations GROUP BY cid),
 dim_customers_rows AS (
   SELECT {_DIM_CUSTOMER_COLUMNS}
   FROM clean_customers c LEFT JOIN erp_z z ON z.cid = right(c.cst_key, 5)

@@ -198,7 +198,7 @@ def _age_band(birthdate, at):
 
 def sales_by_demographics_job(spark: SparkSession, root: str, age_at: dt.date | str = "2025-01-01") -> DataFrame:
     """Revenue and buying customers by gender, marital status and age band at ``age_at``."""
-    s = repaired_star(spark, root)
+    s = repaired_star(spark, root, age_at)
     at = F.lit(age_at if isinstance(age_at, str) else age_at.isoformat()).cast("date")
     per_c = s.fact_lines.groupBy("customer_key").agg(_revenue().alias("__rev"))
     c = s.dim_customers.select(F.col("customer_key").alias("__ck"), "gender", "marital_status",

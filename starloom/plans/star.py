@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from starloom import runtime
 from starloom.functions.dates import int_to_date
 from starloom.functions.text import key_suffix
-from starloom.operators.checks import require_unique
 from starloom.operators.frames import drop_orphans
-from starloom.operators.joins import lookup, sized_broadcast
+from starloom.operators.joins import lookup
 from starloom.operators.keys import surrogate_key
 from starloom.plans import cleaning
 from starloom.schemas import (
@@ -54,15 +53,19 @@ def _asc(cols):
 
 # ---------------------------------------------------------------- dimensions
 
+def _agreed(erp: DataFrame, value: str) -> DataFrame:
+    """One row per ERP id: its non-NULL ``value`` where all its rows that have one agree, else NULL."""
+    return (erp.groupBy("cid").agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+            .select("cid", F.when(F.col("least") == F.col("greatest"), F.col("least")).alias(value)))
+
+
 def dim_customers(customers: DataFrame, demographics_raw: DataFrame, locations_raw: DataFrame,
                   as_of: dt.date | str | None = None) -> DataFrame:
     """Cleaned CRM customers enriched with ERP birth date and country, matched on the last five
-    characters of the customer number. Identical ERP rows count once; an ERP id that still has two
-    different rows fails the job (``CheckFailed``)."""
-    z = cleaning.clean_demographics(demographics_raw, as_of, strip_id=True).distinct()
-    loc = cleaning.clean_locations(locations_raw).distinct()
-    require_unique(z, ["cid"], "erp_cust_az12")
-    require_unique(loc, ["cid"], "erp_loc_a101")
+    characters of the customer number. However many ERP rows match, a customer stays one row; a value
+    on which they disagree is NULL."""
+    z = _agreed(cleaning.clean_demographics(demographics_raw, as_of, strip_id=True), "bdate")
+    loc = _agreed(cleaning.clean_locations(locations_raw), "cntry")
     c = customers.withColumn("__key5", key_suffix("cst_key"))
     zz = z.select(F.col("cid").alias("__z_cid"), F.col("bdate"))
     ll = loc.select(F.col("cid").alias("__l_cid"), F.col("cntry"))
@@ -102,7 +105,7 @@ def _number_customers(joined: DataFrame, order) -> DataFrame:
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every cleaned product version with its ERP category, numbered by product number, start date
-    and version id. The category table is small and fixed, so it is broadcast after a size check."""
+    and version id."""
     k = categories.select(
         F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance"
     )
@@ -232,9 +235,7 @@ class Extracts:
 
 def build_products(x: Extracts) -> DataFrame:
     """The product dimension (already written once by its key assignment)."""
-    categories = cleaning.clean_categories(x.categories)
-    small = sized_broadcast(categories)
-    return dim_products(cleaning.clean_products(x.products), small if small is not None else categories)
+    return dim_products(cleaning.clean_products(x.products), cleaning.clean_categories(x.categories))
 
 
 def build_star(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None = None,

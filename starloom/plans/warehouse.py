@@ -10,9 +10,11 @@ tables, keys included.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,12 @@ from starloom.plans.star import (
     number_facts,
 )
 from starloom.schemas import CLEAN_TABLES, FACT_FOREIGN_KEYS, RAW_TABLES, TableSpec
-from starloom.sources.catalog import register_published
+from starloom.sources.catalog import define_layer, register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
 from starloom.sources.publish import commit_versions, publish, read_published, write_version
 
+log = logging.getLogger(__name__)
+
 # The extract files the warehouse load receives, one per ingestion table.
 EXTRACT_FILES = {
     "crm_cust_info": "cust_info.csv",
@@ -56,35 +60,39 @@ def _summary(spark: SparkSession, counts: Mapping[str, int], column: str) -> Dat
 # ------------------------------------------------------------------ CSV loads
 
 def ingest_extracts(spark: SparkSession, csv_root: str, warehouse: str,
-                    specs: tuple[TableSpec, ...] = RAW_TABLES) -> DataFrame:
+                    specs: tuple[TableSpec, ...] = RAW_TABLES, multi_line: bool = True) -> DataFrame:
     """Strict full refresh of the ingestion layer from the extract files in ``csv_root``.
 
     Each table is read by position, converted to its declared types and published on its own; a
-    table whose file has a bad record keeps its previous rows, the other tables still load, and the
-    failures are raised together at the end. Returns rows loaded per table."""
+    table whose file has a bad record keeps its previous rows while the other tables load. The layer's
+    tables can be queried by name afterwards. Returns rows loaded per table that loaded, and logs why the
+    others did not; if none did, the load fails. ``multi_line`` as in ``read_csv_strict``."""
+    define_layer(spark, INGESTION, specs)
     loaded, failures = {}, []
     for spec in specs:
         path = f"{csv_root.rstrip('/')}/{EXTRACT_FILES[spec.name]}"
         try:
-            df = read_csv_strict(spark, path, spec)
+            df = read_csv_strict(spark, path, spec, multi_line)
             publish(spark, warehouse, {f"{INGESTION}.{spec.name}": df})
             loaded[spec.name] = read_published(spark, warehouse, f"{INGESTION}.{spec.name}").count()
-        except Exception as err:
+        except (CheckFailed, PySparkException) as err:
             failures.append(f"{spec.name}: {err}")
-    if failures:
+            log.error("%s keeps its previous rows: %s", spec.name, err)
+    if not loaded:
         raise CheckFailed("ingestion failed for " + "; ".join(failures))
+    register_published(spark, warehouse)
     return _summary(spark, loaded, "rows_loaded")
 
 
 def reload_extracts(spark: SparkSession, csv_root: str, warehouse: str,
-                    specs: tuple[TableSpec, ...] = CLEAN_TABLES) -> DataFrame:
+                    specs: tuple[TableSpec, ...] = CLEAN_TABLES, multi_line: bool = True) -> DataFrame:
     """Lenient reload of the transformation layer from headed CSV folders named after each table.
 
     Fields bind by header name; malformed records and blank lines are skipped and counted; each
     table is replaced all-or-nothing. Returns rows loaded and skipped per table."""
     rows = []
     for spec in specs:
-        read = read_csv_lenient(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec)
+        read = read_csv_lenient(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec, multi_line)
         publish(spark, warehouse, {f"{TRANSFORMATION}.{spec.name}": read.rows})
         loaded = read_published(spark, warehouse, f"{TRANSFORMATION}.{spec.name}").count()
         rows.append((spec.name, loaded, read.rejected_records() + read.blank_lines))

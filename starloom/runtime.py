@@ -1,5 +1,4 @@
-"""Session-level settings the jobs read: the shared work folder and the size limits for broadcasts
-and skew handling. Every limit can be changed per session with ``spark.conf.set``."""
+"""The shared work folder for intermediate tables, and what a run leaves there."""
 
 from __future__ import annotations
 
@@ -8,32 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count of a join side that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = "starloom.broadcast.maxRows"
-BROADCAST_MAX_ROWS_DEFAULT = 2_000_000
-# A join key holding at least this fraction of one side's rows is treated as hot and salted.
-HOT_KEY_FRACTION = "starloom.skew.hotKeyFraction"
-HOT_KEY_FRACTION_DEFAULT = 0.002
-# Number of salt buckets a hot key's rows are spread over.
-SALT_BUCKETS = "starloom.skew.saltBuckets"
-SALT_BUCKETS_DEFAULT = 32
-
-
-def conf_value(spark: SparkSession, key: str, default, cast=float):
-    value = spark.conf.get(key, None)
-    return default if value is None else cast(value)
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(conf_value(spark, BROADCAST_MAX_ROWS, BROADCAST_MAX_ROWS_DEFAULT, int))
-
-
-def hot_key_fraction(spark: SparkSession) -> float:
-    return float(conf_value(spark, HOT_KEY_FRACTION, HOT_KEY_FRACTION_DEFAULT, float))
-
-
-def salt_buckets(spark: SparkSession) -> int:
-    return int(conf_value(spark, SALT_BUCKETS, SALT_BUCKETS_DEFAULT, int))
+_made: list[str] = []
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -61,7 +35,19 @@ def work_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the work folder for one run of one job."""
-    return f"{work_dir(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Delete every folder that ``new_run_dir`` named in this process, once the results built on them have been
+    used. Returns how many there were to delete."""
+    deleted = 0
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        deleted += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return deleted
 
 
 def materialize(df, label: str = "stage"):

@@ -9,9 +9,11 @@ large tables into many part files.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -88,45 +90,60 @@ class LenientRead:
         return self.rejects.count()
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_READ_OPTIONS).csv(path).columns
+def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header line's columns. Files without any byte have none."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value",
+        F.monotonically_increasing_id().alias("line"))
+    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).collect()
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(first):
+        columns = next(csv.reader([row["header"].lstrip("\ufeff").rstrip("\r")]), [])
+        found.setdefault(tuple(columns), []).append(row["file"])
+    return found
+
+
+def _blank_lines_within(value: Column) -> Column:
+    """Empty lines inside a quoted value, which are part of it."""
+    lines = F.split(F.coalesce(value, F.lit("")), "\r?\n")
+    return F.size(F.filter(F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 2, F.lit(0))), lambda line: line == ""))
 
 
 def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> LenientRead:
-    """Read a headed CSV extract binding fields **by header name** (ignoring case).
+    """Read a headed CSV extract binding fields **by header name** (ignoring case), file by file.
 
     Every field is stripped of whitespace and a blank field becomes NULL. Records with the wrong
-    number of fields are set aside as rejects (with their file and raw text) and blank lines are
-    counted; neither stops the load. A value that does not convert to its declared type raises
-    ``CheckFailed``. A header-only file gives an empty table. ``multi_line`` as in
+    number of fields are set aside as rejects (with their file and raw text) and blank lines between records
+    are counted; neither stops the load. A value that does not convert to its declared type raises
+    ``CheckFailed``. A file with only a header, or without any byte, gives no rows. ``multi_line`` as in
     ``read_csv_strict``."""
-    header = header_columns(spark, path)
-    wanted = {c.lower(): c for c in spec.names}
-    unknown = [h for h in header if h.lower() not in wanted]
-    missing = [c for c in spec.names if c.lower() not in {h.lower() for h in header}]
-    if unknown or missing:
-        raise CheckFailed(f"{spec.name}: header {header} does not match columns {spec.names}")
-    schema = StructType([StructField(h, StringType(), True) for h in header]
-                        + [StructField(CORRUPT, StringType(), True)])
-    parsed = runtime.materialize(
-        _reader(spark, multi_line)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(schema)
-        .csv(path)
-        .withColumn("__file", F.input_file_name()),
-        "csv",
-    )
-    by_name = {h.lower(): h for h in header}
-    good = parsed.where(F.col(CORRUPT).isNull()).select(
-        *[F.col(f"`{by_name[c.lower()]}`").alias(c) for c in spec.names])
-    rows = conform(load_pass(good), spec)
-    rejects = parsed.where(F.col(CORRUPT).isNotNull()).select(
-        F.regexp_extract(F.col("__file"), r"([^/]+)$", 1).alias("source_file"),
-        F.regexp_replace(F.col(CORRUPT), r"\r?\n$", "").alias("record"),
-    )
-    blank = spark.read.text(path).where(F.regexp_replace("value", "\r", "") == F.lit("")).count()
-    return LenientRead(rows, rejects, blank)
+    rows = spark.createDataFrame([], spec.string_schema).withColumn("__within", F.lit(0))
+    rejects = spark.createDataFrame([], "source_file string, record string")
+    for header, files in headers(spark, path).items():
+        if sorted(h.lower() for h in header) != sorted(c.lower() for c in spec.names):
+            raise CheckFailed(f"{spec.name}: header {list(header)} does not match columns {spec.names}")
+        schema = StructType([StructField(h, StringType(), True) for h in [*header, CORRUPT]])
+        parsed = runtime.materialize(
+            _reader(spark, multi_line)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .schema(schema)
+            .csv([unquote(f) for f in files])
+            .withColumn("__file", F.input_file_name()),
+            "csv",
+        )
+        by_name = {h.lower(): F.col(f"`{h}`") for h in header}
+        within = sum((_blank_lines_within(c) for c in by_name.values()), F.lit(0))
+        rows = rows.unionByName(parsed.where(F.col(CORRUPT).isNull()).select(
+            *[by_name[c.lower()].alias(c) for c in spec.names], within.alias("__within")))
+        rejects = rejects.unionByName(parsed.where(F.col(CORRUPT).isNotNull()).select(
+            F.regexp_extract(F.col("__file"), r"([^/]+)$", 1).alias("source_file"),
+            F.regexp_replace(F.col(CORRUPT), r"\r?\n$", "").alias("record"),
+        ))
+    empty = spark.read.text(path).where(F.regexp_replace("value", "\r", "") == F.lit("")).count()
+    inside = (rows.select("__within").union(rejects.select(_blank_lines_within(F.col("record"))))
+              .agg(F.coalesce(F.sum("__within"), F.lit(0))).first()[0])
+    return LenientRead(conform(load_pass(rows.drop("__within")), spec), rejects, empty - inside)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:

@@ -2,7 +2,6 @@
 
 import pytest
 
-from starloom.operators.checks import CheckFailed
 from starloom.plans import quality, quality_sql, reports, reports_sql
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
@@ -21,12 +20,6 @@ REPORTS = [
     "sales_rollup_country_category", "running_revenue_by_day", "customer_order_gaps",
     "revenue_by_subcategory_month",
 ]
-# Queries over the repaired customer dimension, which must refuse the odd tables' conflicting ERP ids.
-NEED_REPAIRED_CUSTOMERS = {
-    "customer_enrichment_coverage", "sales_orphans", "primary_key_violations", "foreign_key_violations",
-    "fact_multiplication", "literal_vs_repaired_totals",
-} | (set(REPORTS) - {"product_cost_history", "current_products"})
-
 CASES = [(n, getattr(quality, f"{n}_job"), getattr(quality_sql, n.upper())) for n in AUDITS] + [
     (n, getattr(reports, f"{n}_job"), getattr(reports_sql, n.upper())) for n in REPORTS]
 
@@ -35,8 +28,4 @@ CASES = [(n, getattr(quality, f"{n}_job"), getattr(quality_sql, n.upper())) for
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, job, sql):
     root = data_dir(folder)
-    if folder == "odd" and name in NEED_REPAIRED_CUSTOMERS:
-        with pytest.raises(CheckFailed):
-            job(spark, root).collect()
-        return
     assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(sql, root))

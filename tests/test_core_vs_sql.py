@@ -2,12 +2,9 @@
 
 import pytest
 
-from starloom.operators.checks import CheckFailed
 from starloom.plans import jobs, reference_sql
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows, spark_rows
 
-FAILS_ON_CONFLICTING_ERP_IDS = {"dim_customers", "fact_sales"}
-
 CASES = [
     ("clean_customers", jobs.clean_customers_job, reference_sql.CLEAN_CUSTOMERS),
     ("clean_products", jobs.clean_products_job, reference_sql.CLEAN_PRODUCTS),
@@ -32,9 +29,4 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, name, job, sql):
     root = data_dir(folder)
-    if folder == "odd" and name in FAILS_ON_CONFLICTING_ERP_IDS:
-        # The odd tables hold ERP ids with two different rows, which the repaired build must refuse.
-        with pytest.raises(CheckFailed):
-            job(spark, root).collect()
-        return
     assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(sql, root))

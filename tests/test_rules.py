@@ -3,11 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import decode, int_to_date, key_rest, key_suffix, strip, unit_price
+from starloom.functions.dates import parse_date
 from starloom.operators import close_validity, impute_order_date, keep_latest, lookup, surrogate_key
 from starloom.plans import cleaning
+from starloom.plans.star import dim_customers
 from starloom.schemas import CRM_CUST_INFO, CRM_PRD_INFO, GENDER_CODES
 
 
@@ -69,18 +72,43 @@ def test_surrogate_key_is_dense_and_independent_of_partitioning(spark):
         assert pairs == sorted(pairs)
 
 
-def test_salted_lookup_equals_plain_join(spark):
-    # One key holds most of the left rows; forcing the shuffle path makes the lookup salt it.
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+@pytest.mark.parametrize("salt", [1, 5])
+def test_lookup_with_a_hot_key(spark, broadcast, salt):
     left = spark.range(0, 3000).select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(
         (F.col("id") % 50).cast("string")).alias("k"), F.col("id").alias("v"))
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "rk string, w int")
-    spark.conf.set("starloom.broadcast.maxRows", "0")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     try:
-        got = lookup(left, right, ["k"], ["rk"], how="left")
-        expected = left.join(right, left["k"] == right["rk"], "left")
-        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        got = sorted((r["v"], r["w"]) for r in lookup(left, right, ["k"], ["rk"], salt=salt).collect() if r["w"])
     finally:
-        spark.conf.unset("starloom.broadcast.maxRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    hot = [(v, w) for v in range(3000) if v % 10 < 7 for w in (1, 2)]
+    assert got == sorted(hot + [(v, 3) for v in range(3000) if v % 10 >= 7 and v % 50 == 3])
+
+
+@pytest.mark.parametrize("text, day", [("2020-03-01", "2020-03-01"), ("5489", None), ("2020-03", None),
+                                       ("2020-01-01 junk", None), ("2020-02-30", None), (None, None)])
+def test_only_whole_iso_dates_parse(spark, text, day):
+    found = spark.createDataFrame([(text,)], "t string").select(parse_date("t").cast("string")).first()[0]
+    assert found == day
+
+
+def test_customers_keep_only_values_on_which_erp_rows_agree(spark):
+    customers = spark.createDataFrame(
+        [(1, "CM00AAAAA", "2020-01-02"), (2, "BBBBB", "2020-01-01"), (3, "CM00CCCCC", "2019-01-01")],
+        "cst_id bigint, cst_key string, day string").select(
+        "cst_id", "cst_key", *[F.lit("x").alias(c) for c in (
+            "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")], F.to_date("day").alias("cst_create_date"))
+    births = spark.createDataFrame(
+        [("CM00AAAAA", "1980-01-01"), ("ERPCM00AAAAA", "1980-01-01"), ("AAAAA", None), ("BBBBB", "1970-01-01"),
+         ("CM00BBBBB", "1971-01-01")], "cid string, d string").select("cid", F.to_date("d").alias("bdate"), F.lit("M").alias("gen"))
+    homes = spark.createDataFrame([("BBBBB", "DE"), ("BBBBB", "Germany"), ("AAAAA", "US"), ("AAAAA", "France")],
+                                  "cid string, cntry string")
+    rows = dim_customers(customers, births, homes, "2025-01-01").orderBy("customer_key").collect()
+    assert [(r["customer_key"], r["customer_id"], str(r["birthdate"]), r["country"]) for r in rows] == [
+        (1, 1, "1980-01-01", None), (2, 2, "None", "Germany"), (3, 3, "None", None)]
 
 
 def test_impute_order_date_from_order_then_shipping(spark):

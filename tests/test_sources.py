@@ -43,6 +43,35 @@ def test_lenient_binds_by_header_name_strips_and_counts_rejects(spark, tmp_path)
     assert read.blank_lines == 1
 
 
+def test_lenient_reads_each_file_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    _file(folder, "id,a,b\n1,x,y\n", "1.csv")
+    _file(folder, "id,b,a\n2,y,x\n", "2.csv")
+    _file(folder, "", "3.csv")
+    assert _rows(read_csv_lenient(spark, str(folder), SPEC).rows) == [(1, "x", "y"), (2, "x", "y")]
+
+
+def test_lenient_takes_a_file_without_any_byte_as_an_empty_table(spark, tmp_path):
+    assert read_csv_lenient(spark, _file(tmp_path, ""), SPEC).rows.count() == 0
+
+
+def test_empty_lines_inside_quotes_are_not_blank_lines(spark, tmp_path):
+    read = read_csv_lenient(spark, _file(tmp_path, 'id,a,b\n1,"one\n\nthree",y\n\n2,x,y\n'), SPEC)
+    assert _rows(read.rows) == [(1, "one\n\nthree", "y"), (2, "x", "y")] and read.blank_lines == 1
+
+
+def test_run_folders_go_when_asked(spark):
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    from starloom import runtime
+
+    stored = runtime.materialize(spark.range(3), "test")
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    assert folder.exists() and runtime.remove_run_dirs(spark) >= 1 and not folder.exists()
+
+
 def test_lenient_fails_on_bad_value_and_reads_header_only_file(spark, tmp_path):
     with pytest.raises(CheckFailed):
         read_csv_lenient(spark, _file(tmp_path, "id,a,b\nxx,1,2\n"), SPEC).rows.collect()
