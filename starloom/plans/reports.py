@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import int_to_date
 from starloom.operators.joins import lookup
 from starloom.plans.star import REPAIRED, Extracts, Star, build_products, build_star, materialize
 
@@ -318,3 +319,16 @@ def revenue_by_subcategory_month_job(spark: SparkSession, root: str) -> DataFram
         "category", "subcategory", "order_year", "order_month").agg(
         _revenue("__rev").alias("revenue"), F.sum("__qty").cast("bigint").alias("quantity"),
         F.sum("__lines").cast("bigint").alias("lines"))
+
+
+def late_line_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose order date lies before the newest order date of the previous load, once per line.
+
+    The loads' newest dates, one row per load, are put in order; the lines themselves never are."""
+    lines = spark.read.parquet(f"{root}/crm_sales_loads.parquet").select(
+        "load_seq", "sls_ord_num", "sls_prd_key", int_to_date("sls_order_dt").alias("order_date"))
+    previous = (lines.groupBy("load_seq").agg(F.max("order_date").alias("newest"))
+                .select("load_seq", F.lag("newest").over(Window.orderBy("load_seq")).alias("previous_newest_date")))
+    return (lines.join(previous, "load_seq").where("order_date < previous_newest_date")
+            .withColumn("days_late", F.datediff("previous_newest_date", "order_date"))
+            .select("load_seq", "sls_ord_num", "sls_prd_key", "order_date", "previous_newest_date", "days_late"))

@@ -135,3 +135,16 @@ GROUP BY customer_key""")
 REVENUE_BY_SUBCATEGORY_MONTH = _star(f"""SELECT p.category, p.subcategory, {_YEAR} AS order_year, {_MONTH} AS order_month,
        CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS revenue, sum(f.quantity) AS quantity, count(*) AS lines
 FROM {_FP} GROUP BY 1, 2, 3, 4""")
+
+LATE_LINE_ARRIVALS = """
+WITH lines AS (
+  SELECT load_seq, sls_ord_num, sls_prd_key,
+         CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+              THEN try_cast(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
+  FROM crm_sales_loads),
+loads AS (
+  SELECT load_seq, lag(max(order_date)) OVER (ORDER BY load_seq) AS previous_newest_date FROM lines GROUP BY load_seq)
+SELECT load_seq, sls_ord_num, sls_prd_key, order_date, previous_newest_date,
+       CAST(previous_newest_date - order_date AS INTEGER) AS days_late
+FROM lines JOIN loads USING (load_seq) WHERE order_date < previous_newest_date
+"""

@@ -12,7 +12,7 @@ import duckdb
 
 from starloom.schemas import RAW_WITH_FIXES
 
-RAW_NAMES = [s.name for s in RAW_WITH_FIXES]
+RAW_NAMES = [*[s.name for s in RAW_WITH_FIXES], "crm_sales_loads"]
 
 
 def data_dir(name: str) -> str:
