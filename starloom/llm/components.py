@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import runtime
 
 
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that it reaches."""
+    first = np.arange(len(linked))
+    while True:
+        nearer = np.minimum(np.where(linked, first, len(linked)).min(axis=1), first)
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node of its neighbourhood."""
     both = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import runtime
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, smallest_reachable
 
 #: Independent orders of the vectors, and the hash bits that each sorts by.
 PASSES, BITS = 16, 48
@@ -26,16 +26,6 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def smallest_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row that it reaches."""
-    first = np.arange(len(linked))
-    while True:
-        nearer = np.minimum(np.where(linked, first, len(linked)).min(axis=1), first)
-        if (nearer == first).all():
-            return first
-        first = nearer
-
-
 def projections(dimensions: int) -> np.ndarray:
     return np.random.default_rng(31).standard_normal((dimensions, PASSES * BITS))
 
