@@ -1,43 +1,27 @@
 """Continuous upsert of arriving CRM customer versions into the cleaned customer table.
 
-The store keeps, per customer id, the winning complete raw version (newest create date, ties by the
-smallest raw key, names and codes), partitioned by a hash bucket of the id. A micro-batch merges its
-rows with the stored rows of the buckets it touches and replaces only those partitions, so an older
-version arriving late never replaces a newer one, and a replayed batch rewrites the same result.
+The store only grows: every micro-batch appends the winning complete version of each of its customers
+(newest create date, ties by the smallest raw key, names and codes), and readers take the winner of all
+batches. So a batch touches no earlier data, a stop loses nothing, an older version arriving late never
+replaces a newer one, and a replayed batch changes no result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom import runtime
 from starloom.operators.history import keep_latest
 from starloom.plans import cleaning
 from starloom.schemas import CRM_CUST_INFO
 
 
-def upsert_customers(spark: SparkSession, landing: str, store: str, checkpoint: str, buckets: int = 64,
+def upsert_customers(spark: SparkSession, landing: str, store: str, checkpoint: str,
                      files_per_batch: int | None = None):
-    """Merge arriving ``crm_cust_info`` rows into ``store``; processes what has arrived and stops."""
+    """Add arriving ``crm_cust_info`` rows to ``store``; processes what has arrived and stops."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = cleaning.complete_customers(batch).withColumn(
-            "bucket", F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int"))
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            stored = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-            merged = incoming.unionByName(stored.select(*incoming.columns))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            merged = incoming
-        winners = keep_latest(merged, ["cst_id", "bucket"], "cst_create_date", cleaning.CUSTOMER_TIE_BREAKERS)
-        winners = runtime.materialize(winners, "customer_upsert")
-        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(store))
+        winners = keep_latest(cleaning.complete_customers(batch), ["cst_id"], "cst_create_date", cleaning.CUSTOMER_TIE_BREAKERS)
+        winners.select(*CRM_CUST_INFO.names).write.mode("append").parquet(store)
 
     q = (spark.readStream.schema(CRM_CUST_INFO.schema).option("maxFilesPerTrigger", str(files_per_batch or 1000))
          .parquet(landing).writeStream.foreachBatch(write_batch)
@@ -47,6 +31,6 @@ def upsert_customers(spark: SparkSession, landing: str, store: str, checkpoint:
 
 
 def read_customers(spark: SparkSession, store: str) -> DataFrame:
-    """The cleaned customer table: the stored winning versions, cleaned."""
+    """The cleaned customer table: the winner of each customer's stored versions, cleaned."""
     raw = spark.read.parquet(store).select(*CRM_CUST_INFO.names)
     return cleaning.clean_customers(raw)
