@@ -1,4 +1,4 @@
-"""Fingerprint texts by their paragraphs, and measure how alike two versions are from the fingerprints' difference."""
+"""Fingerprint texts by their sentences and lines, and measure how alike two versions are from the fingerprints' difference."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ ROUNDS, SIZES = 12, 6
 #: Leading bits of a document id that name the block of neighbours that one task compares: 1024 ids each.
 BLOCK_BITS = 10
 _CHECK_BITS = 24
+#: What stands between two passages: line breaks, or the white space after a sentence. CJK sentences have none.
+BREAK = r"\n+|(?<=[.!?])\s+|(?<=[。！？])"
 
 
 def _check(cell: Column) -> Column:
@@ -21,13 +23,14 @@ def _check(cell: Column) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs: 40 bits of hash, then 24 bits that check them.
+    """Distinct 64-bit digests of a text's passages: 40 bits of hash, then 24 bits that check them.
 
-    A paragraph ends at a line break; white space around it does not count."""
+    A passage ends with its sentence or line, so a change inside a long line leaves the line's other sentences
+    as they were. Spaces around a passage do not count."""
     key = lambda p: F.shiftrightunsigned(F.xxhash64(F.trim(p)), _CHECK_BITS)
     marked = lambda k: F.shiftleft(k, _CHECK_BITS).bitwiseOR(F.xxhash64(k).bitwiseAND(F.lit((1 << _CHECK_BITS) - 1)))
-    paragraphs = F.filter(F.split(text, r"\n+"), lambda p: F.trim(p) != "")
-    return F.array_distinct(F.transform(F.transform(paragraphs, key), marked))
+    passages = F.filter(F.split(text, BREAK), lambda p: F.trim(p) != "")
+    return F.array_distinct(F.transform(F.transform(passages, key), marked))
 
 
 def toggle(cells: Column, keys: Column, width: Column) -> Column:

@@ -191,6 +191,13 @@ def test_fingerprints_measure_shared_paragraphs(spark):
     assert rows[2]["near_next"] == 1 and rows[3]["near_next"] == 0 and rows[4]["n_chars"] == 5
 
 
+def test_fingerprints_of_one_line_texts_keep_unchanged_sentences(spark):
+    texts = ["One is here. Two is here! Is three here? Four is here.", "第一句。第二句！第三句？第四句。"]
+    edited = F.when(F.col("doc_id") == 0, "One is here. Two is here! Is three here? Changed.").otherwise("第一句。第二句！第三句？新。")
+    rows = fingerprint_edits(with_next(_docs(spark, texts)).withColumn("edited", edited)).collect()
+    assert [r["near_edited"] for r in rows] == pytest.approx([3 / 5, 3 / 5])
+
+
 def test_url_rules_and_mined_verdicts(spark):
     # Invented addresses.
     urls = [f"https://a{i % 7}.example.org/{p}/x" for i in range(60) for p in ("en", "es")] + [
