@@ -1,9 +1,7 @@
-"""Find near-duplicate embeddings by sorted random projections."""
+"""Find near-duplicate embeddings by comparing every two vectors of a label."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,70 +10,59 @@ from pyspark.sql import functions as F
 from starloom import runtime
 from starloom.llm.components import connected_components, smallest_reachable
 
-#: Independent orders of the vectors, and the hash bits that each sorts by.
-PASSES, BITS = 16, 48
-#: A vector is compared with at least this many neighbours before it and after it in every order.
-WINDOW = 256
-#: Vectors of a component that one task compares with as many others.
+#: Vectors of a label that one task compares with as many others.
+BLOCK = 8192
+#: Vectors whose cosines with as many others are held at a time.
 TILE = 1024
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
     """The vectors as rows of length 1, in double precision."""
-    rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+    rows = np.stack(vectors.to_list()).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def projections(dimensions: int) -> np.ndarray:
-    return np.random.default_rng(31).standard_normal((dimensions, PASSES * BITS))
-
-
-def _sort_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A key per pass: the signs of ``BITS`` random projections, one after the other."""
-    weights = 1 << np.arange(BITS, dtype=np.int64)[::-1]
-    for batch in batches:
-        keys: list = [None] * len(batch)
-        sizes = batch["embedding"].map(len)
-        for size in sizes.unique():
-            at = np.flatnonzero(sizes == size)
-            signs = unit(batch["embedding"].iloc[at]) @ projections(size) > 0
-            for i, row in zip(at, signs.reshape(len(at), PASSES, BITS) @ weights):
-                keys[i] = row
-        yield batch.assign(keys=keys)
-
-
-def _links_in_windows(least: float):
-    """Compare sorted rows with their neighbours; yields each row's link to the first row it reaches there."""
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        for batch in batches:
-            for at in range(0, len(batch), WINDOW):
-                part = batch.iloc[at:at + WINDOW]
-                rows = part if before is None else pd.concat([before, part])
-                before = part
-                group = rows.groupby(["pass", "label", rows["embedding"].map(len)], sort=False)
-                for _, same in group:
-                    if len(same) > 1:
-                        vectors, ids = unit(same["embedding"]), same["vec_id"].to_numpy()
-                        first = smallest_reachable(vectors @ vectors.T >= least)
-                        found = first != np.arange(len(first))
-                        yield pd.DataFrame({"a": ids[found], "b": ids[first[found]]})
-
-    return links
-
-
-def _count_links(least: float):
-    """Links of each vector within one tile of a component, or within several small components."""
-    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = unit(rows["embedding"])
-        component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
-        linked = (vectors @ vectors.T >= least) & (component[:, None] == component)
-        if key[1] != key[2]:
-            linked &= block[:, None] != block
-        np.fill_diagonal(linked, False)
-        return pd.DataFrame({"id": rows["vec_id"], "links": linked.sum(axis=1)})
-
-    return count
+def _joined(count: int, pairs: list[np.ndarray]) -> np.ndarray:
+    """For each of ``count`` rows the first one that it reaches through ``pairs`` of rows."""
+    a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *pairs], axis=1)
+    first = np.arange(count)
+    while True:
+        nearer = first.copy()
+        np.minimum.at(nearer, a, first[b])
+        np.minimum.at(nearer, b, first[a])
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def _compare(least: float):
+    """Compare the vectors of block ``i`` with those of block ``j``. Returns a row for each vector with links
+    there: their number and the first vector that they lead to."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors, ids, block = unit(rows["embedding"]), rows["vec_id"].to_numpy(), rows["block"].to_numpy()
+        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
+        tiles = lambda at: np.split(at, range(TILE, len(at), TILE))
+        counts, pairs = np.zeros(len(ids), dtype=np.int64), []
+        for n, x in enumerate(tiles(np.flatnonzero(block == i))):
+            for m, y in enumerate(tiles(np.flatnonzero(block == j))):
+                if i == j and m < n:
+                    continue
+                linked = vectors[x] @ vectors[y].T >= least
+                if i == j and m == n:
+                    linked = np.triu(linked, 1)
+                p, q = linked.any(axis=1), linked.any(axis=0)
+                if p.any():
+                    counts[x] += linked.sum(axis=1)
+                    counts[y] += linked.sum(axis=0)
+                    both = np.concatenate([x[p], y[q]])
+                    square = both[:, None] == both
+                    square[:p.sum(), p.sum():] |= linked[p][:, q]
+                    pairs.append(np.stack([both, both[smallest_reachable(square | square.T)]]))
+        found = np.flatnonzero(counts)
+        return pd.DataFrame({"a": ids[found], "b": ids[_joined(len(ids), pairs)[found]], "links": counts[found]})
+
+    return compare
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -86,37 +73,28 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     components, and those without a label, have no links. Of rows that repeat an id one is compared, and all
     get its result.
 
-    Each pass sorts all vectors by another random hash and compares them with bounded windows of neighbours;
-    links of all passes are united. Near vectors rarely fall far apart in every pass, and a group larger than
-    a window hangs together through overlapping windows. Links are then counted by comparing each
-    component with itself in tiles, so the counts do not depend on the windows."""
+    Every two vectors of a label and length are compared, so no link is missed, however crowded the vectors lie.
+    The work grows with the square of a label's vectors. It is dealt out in pairs of blocks, so that a large
+    label spreads over all tasks, and each task returns links in proportion to its vectors."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = runtime.materialize(
         vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound
                       & F.exists("embedding", lambda x: x != 0))
-        .select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").cast("array<float>"), "label")
+        .select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").cast("array<float>"), "label",
+                F.size("embedding").alias("length"))
         .dropDuplicates(["vec_id"]), "vectors")
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in usable.schema.fields)
-    ordered = (
-        usable.mapInPandas(_sort_keys, f"{kinds}, keys array<bigint>")
-        .select("vec_id", "embedding", "label", F.posexplode("keys").alias("pass", "key"))
-        .repartitionByRange("pass", "label", "key", "vec_id")
-        .sortWithinPartitions("pass", "label", "key", "vec_id"))
-    links = ordered.mapInPandas(_links_in_windows(least), "a bigint, b bigint").distinct()
-    groups = runtime.materialize(connected_components(links, "a", "b"), "groups")
-
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.ceil(F.col("size") / TILE)
-    batches = max(1, groups.count() // TILE)
-    members = (
-        groups.join(sizes, "component").join(usable, F.col("node") == F.col("vec_id"))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    sizes = usable.groupBy("label", "length").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dealt = (
+        usable.join(sizes, ["label", "length"])
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("vec_id", "embedding", "component", "block",
-                F.when(blocks > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(batches))).alias("batch"),
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+        .select("vec_id", "embedding", "label", "length", "block",
                 F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    counts = (members.groupBy("batch", "i", "j").applyInPandas(_count_links(least), "id bigint, links bigint")
-              .groupBy("id").agg(F.sum("links").alias("links")))
+    found = runtime.materialize(
+        dealt.groupBy("label", "length", "i", "j").applyInPandas(_compare(least), "a bigint, b bigint, links bigint"), "found")
+    groups = connected_components(found, "a", "b")
+    counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     return (
         vectors.select("vec_id").join(groups, F.col("vec_id") == F.col("node"), "left")
         .join(counts, F.col("vec_id") == F.col("id"), "left")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import tokenizer
+from starloom.llm import tokenizer, vectors
 from starloom.llm.components import connected_components
 from starloom.llm.fingerprints import fingerprint_edits, with_next
 from starloom.llm.grading import grade_documents
@@ -146,6 +146,21 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(200, 205))
 
 
+def test_crowded_vectors_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 5_000)
+    draw = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # One label whose vectors have a mean cosine of 0.95, and 500 of them once more, slightly moved.
+    rows = unit(unit(draw.standard_normal(64)) + 0.2294 * unit(draw.standard_normal((12_000, 64))))
+    rows = np.concatenate([rows, unit(rows[:500] + 0.19 * unit(draw.standard_normal((500, 64))))]).astype(np.float32)
+    exact = unit(rows.astype(float))
+    expected = np.concatenate([(part @ exact.T >= 0.98).sum(axis=1) - 1 for part in np.split(exact, 25)]).tolist()
+    table = spark.createDataFrame([(i, r, 0) for i, r in enumerate(rows.tolist())], "vec_id bigint, embedding array<float>, label int")
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(table).collect()}
+    assert sum(expected) > 500 and [got[i]["n_links"] for i in range(12_500)] == expected
+    assert all(got[i]["component_id"] == got[12_000 + i]["component_id"] for i in range(500) if exact[i] @ exact[12_000 + i] >= 0.98)
+
+
 def test_grades_on_held_out_texts(spark):
     draw = random.Random(8)
     plain = lambda: " ".join(draw.choice(["sun", "tree", "river", "stone", "cloud"]) + str(draw.randint(0, 300)) for _ in range(40))
