@@ -20,6 +20,8 @@ SAMPLE = 8_000
 #: Standard deviations by which a feature must be over-represented in the lower grades to get a weight.
 SIGNIFICANT = 6.0
 STEPS = 200
+#: A text is rejected only if its own words at least halve the odds of the best grade.
+EVIDENCE = float(np.log(2))
 
 
 def features(text: str | None) -> np.ndarray:
@@ -121,7 +123,8 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, least: float = 0.7, sam
     0, the worst) says about some of them.
 
     Returns the columns of ``docs`` and ``expected_grade``, ``top_probability`` (of the best grade) and
-    ``kept`` (whether that is at least ``least``). The model is fitted on at most ``sample`` rated documents and
+    ``kept``: false if that is below ``least`` and the text's own words speak against it. So a low share of good
+    ratings alone rejects nothing. The model is fitted on at most ``sample`` rated documents and
     sent to the executors (one megabyte); every document is then scored on its whole text. NULL and empty
     texts get the base rates. Without any rating all documents are kept. Reruns agree."""
     rows, grades = rated(docs, ratings, sample)
@@ -130,14 +133,16 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, least: float = 0.7, sam
         return docs.withColumns({"expected_grade": F.lit(None).cast("double"), "top_probability": F.lit(1.0), "kept": F.lit(True)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("expected double, top double")
+    @F.pandas_udf("expected double, top double, kept boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        tails = shared.value.tails(np.array([shared.value.score(features(t)) for t in texts]))
-        return pd.DataFrame({"expected": tails.sum(axis=1), "top": tails[:, -1]})
+        scores = np.array([shared.value.score(features(t)) for t in texts])
+        tails = shared.value.tails(scores)
+        top = tails[:, -1]
+        return pd.DataFrame({"expected": tails.sum(axis=1), "top": top, "kept": (top >= least) | (scores > -EVIDENCE)})
 
     judged = docs.withColumn("__grade", judge("text"))
     return judged.select(*docs.columns, F.col("__grade.expected").alias("expected_grade"),
-                         F.col("__grade.top").alias("top_probability"), (F.col("__grade.top") >= least).alias("kept"))
+                         F.col("__grade.top").alias("top_probability"), F.col("__grade.kept").alias("kept"))
 
 
 def ratings_of(labels: DataFrame) -> DataFrame:

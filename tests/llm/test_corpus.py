@@ -172,6 +172,13 @@ def test_grades_on_held_out_texts(spark):
     assert len(rows) == 902 and grade_documents(_docs(spark, texts[:2]), ratings.limit(0)).where("kept").count() == 2
 
 
+def test_few_and_mostly_poor_ratings_reject_no_clean_text(spark):
+    texts = [f"plain text number {i}" + " odd" * (i % 5 > 2) for i in range(60)]
+    ratings = spark.createDataFrame([(i, 0 if i % 5 > 2 else 2) for i in range(50)], "doc_id bigint, grade int")
+    rows = grade_documents(_docs(spark, texts + [None]), ratings).collect()
+    assert all(r["kept"] for r in rows if r["text"] is None or "odd" not in r["text"])
+
+
 def test_token_trees_follow_random_edits():
     codec, draw = tokenizer.load(tokenizer.tokenizer_dir(None)), random.Random(3)
     parts = ["the ", "a", " ", "  ", "\n", "'s", "12", ". ", "é", "漢字", "\t", "word word "]
