@@ -21,19 +21,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return grade_documents(docs, ratings).where("kept").select(*docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, a key that depends on a row's id, source and text alone. Ids may be missing or repeated."""
+    ids = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "source", "text")]
+    missing = [F.col(c).isNull() for c in ("doc_id", "source", "text")]
+    return docs.withColumn("__row", F.xxhash64(*ids, *missing))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates. Of rows that repeat an id, one stays."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, whatever their ids. Of equal rows one stays."""
+    rows = keyed(docs)
+    kept = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept.distinct(), "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights: each document appears as
     often as the mix takes it, to the nearest whole."""
-    taken, _ = mix_sources(docs.select("doc_id", "source", "text"))
-    copies = taken.where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    rows = keyed(docs)
+    taken, _ = mix_sources(rows.select(F.col("__row").alias("doc_id"), "source", "text"))
+    copies = (taken.where("size > 0").groupBy(F.col("doc_id").alias("__row"))
+              .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies")))
     times = F.explode(F.array_repeat(F.lit(0), F.col("__copies")))
-    return docs.join(copies, "doc_id").withColumn("__copy", times).select(*docs.columns)
+    return rows.dropDuplicates(["__row"]).join(copies, "__row").withColumn("__copy", times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
