@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import runtime
-from starloom.llm.positions import bucket_of, running_total, shuffle_key
+from starloom.llm.positions import ROWS_PER_BUCKET, bucket_of, running_total, shuffle_key
 
 #: Fractional part of the golden ratio: its multiples, modulo 1, spread evenly at every length.
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -38,14 +38,17 @@ def schedule(spark: SparkSession, targets: Sequence[float], block: int) -> DataF
     """The order in which the mix draws blocks: ``slot``, ``source_no`` and ``draw`` (how many blocks of
     this source came before).
 
-    Slot ``i`` falls on the fractional part of ``i`` times the golden ratio, and the cumulative targets
-    map that point to a source. So any stretch of the schedule, not just the whole, keeps the weights."""
-    slots = math.ceil(sum(targets) / block)
-    bounds = [c / sum(targets) for c in accumulate(targets)][:-1] if slots else []
+    Every source gets exactly the blocks that hold its target. Slot ``i`` falls on the fractional part of ``i``
+    times the golden ratio, and the sources take the slots in the order of these points. So any stretch of the
+    schedule, not just the whole, keeps the weights."""
+    ends = list(accumulate(math.ceil(math.floor(t + 0.5) / block) for t in targets))
+    slots = ends[-1] if ends else 0
     step = F.col("slot") * F.lit(GOLDEN)
-    point = step - F.floor(step)
-    source = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= point)) if bounds else F.lit(0)
-    drawn = spark.range(slots).select(F.col("id").alias("slot")).withColumn("source_no", source)
+    points = spark.range(slots).select(F.col("id").alias("slot")).withColumn("point", step - F.floor(step))
+    bucket = F.floor(F.col("point") * math.ceil(slots / ROWS_PER_BUCKET))
+    ranked = running_total(points, [], bucket, ["point", "slot"], F.lit(1), "rank")
+    source = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("rank"))) if ends else F.lit(0)
+    drawn = ranked.select("slot", source.alias("source_no"))
     return running_total(drawn, ["source_no"], F.shiftright("slot", 14), ["slot"], F.lit(1), "draw")
 
 

@@ -77,6 +77,15 @@ def test_mix_takes_what_the_targets_say(spark):
     assert mix_sources(_docs(spark, [], source=[]))[0].count() == 0
 
 
+def test_small_sources_get_their_whole_target(spark):
+    sizes = [5, 9, 20, 33, 40, 70, 3000]
+    docs = _docs(spark, ["w " * n for n in sizes], source=list("abcdefg"))
+    taken, mix = mix_sources(docs, weights=[1])
+    assert all(r["taken"] == math.floor(r["target"] + 0.5) > 0 for r in taken.collect())
+    slots = sorted(r["slot"] for r in mix.select("slot").distinct().collect())
+    assert slots == list(range(len(slots)))
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     codec = tokenizer.load(tokenizer.tokenizer_dir(None))
     rows = pack_documents(_docs(spark, ODD + ["some words " * 40] * 60), keep_ids=True).collect()
