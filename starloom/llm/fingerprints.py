@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 WIDTH = 8
 #: Rounds of peeling, and sizes tried: each is four times the one before.
 ROUNDS, SIZES = 12, 6
-#: Leading bits of a document id that name the block of neighbours that one task compares: 1024 ids each.
-BLOCK_BITS = 10
 _CHECK_BITS = 24
 #: What stands between two passages: line breaks, or the white space after a sentence. CJK sentences have none.
 BREAK = r"\n+|(?<=[.!?])\s+|(?<=[。！？])"
@@ -93,20 +91,36 @@ def fingerprint(keys: Column) -> Column:
     return F.array_join(F.transform(sketch(keys, F.lit(WIDTH).cast("bigint")), lambda c: F.lpad(F.hex(c), 16, "0")), "")
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with their order (``id``, ``hash``) and the ``block`` of neighbours they fall in.
+
+    There are as many blocks as shuffle partitions, cut so that each holds about as many rows, however the ids
+    are spread. Rows without an id come first; those that share an id are told apart by their texts' hashes."""
+    spark = docs.sparkSession
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumns(
+        {"id": F.coalesce("doc_id", F.lit(-(1 << 63)).cast("bigint")), "hash": F.xxhash64("text")})
+    ranges = rows.select("id", "hash").repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "id", "hash")
+    # One row per partition.
+    starts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct("id", "hash")).alias("start")).select("start.*").collect()
+    pairs = F.array(*[F.struct(F.lit(i).cast("bigint").alias("id"), F.lit(h).cast("bigint").alias("hash")) for i, h in sorted(starts)])
+    reached = lambda s: (F.col("id") > s["id"]) | ((F.col("id") == s["id"]) & (F.col("hash") >= s["hash"]))
+    return rows.withColumn("block", F.size(F.filter(pairs, reached)) if starts else F.lit(0))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next``: the text of the following document by ``doc_id``; the first one's after the last.
 
-    Ids are cut into blocks of neighbours, and each block's first row also goes to the block before it, so every
-    text moves once and no task orders more than a block."""
-    block = F.coalesce(F.shiftright("doc_id", BLOCK_BITS), F.lit(-(1 << 62)))
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("block", block)
-    heads = rows.groupBy("block").agg(F.min("doc_id").alias("head"))
+    Each block's first row also goes to the block before it, so every text moves once and no task orders more
+    than a block."""
+    rows = in_blocks(docs)
     order = Window.orderBy("block")
-    heads = heads.select(F.col("block").alias("own"), "head", F.coalesce(
-        F.lag("block").over(order), F.max("block").over(Window.partitionBy())).alias("before"))
-    guests = rows.join(heads, (F.col("block") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head"))).select(
-        "doc_id", "text", F.col("before").alias("block"), F.lit(True).alias("guest"))
-    within = Window.partitionBy("block").orderBy("guest", "doc_id", "text")
+    heads = rows.groupBy("block").agg(F.min(F.struct("id", "hash")).alias("head")).select(
+        F.col("block").alias("own"), F.col("head.id").alias("first_id"), F.col("head.hash").alias("first_hash"),
+        F.coalesce(F.lag("block").over(order), F.max("block").over(Window.partitionBy())).alias("before"))
+    # One row per block.
+    guests = rows.join(F.broadcast(heads), F.expr("block = own and id = first_id and hash = first_hash")).select(
+        "doc_id", "text", "id", "hash", F.col("before").alias("block"), F.lit(True).alias("guest")).dropDuplicates(["block"])
+    within = Window.partitionBy("block").orderBy("guest", "id", "hash")
     return (rows.withColumn("guest", F.lit(False)).unionByName(guests)
             .withColumn("next", F.lead("text").over(within)).where("not guest").select("doc_id", "text", "next"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import tokenizer, vectors
 from starloom.llm.components import connected_components
-from starloom.llm.fingerprints import fingerprint_edits, with_next
+from starloom.llm.fingerprints import fingerprint_edits, in_blocks, with_next
 from starloom.llm.grading import grade_documents
 from starloom.llm.minhash import near_duplicates
 from starloom.llm.mixing import capped_targets, mix_sources
@@ -229,6 +229,17 @@ def test_fingerprints_of_one_line_texts_keep_unchanged_sentences(spark):
     assert [r["near_edited"] for r in rows] == pytest.approx([3 / 5, 3 / 5])
 
 
+def test_neighbours_of_sparse_missing_and_repeated_ids(spark):
+    ids = [i << 45 for i in range(300)] + [None] * 300 + [5] * 300
+    docs = spark.createDataFrame([(d, f"text {i}") for i, d in enumerate(ids)], "doc_id bigint, text string")
+    blocks = [r["count"] for r in in_blocks(docs).groupBy("block").count().collect()]
+    assert 4 <= len(blocks) <= 8 and max(blocks) < 300
+    rows = with_next(docs).collect()
+    follows = {r["text"]: r["next"] for r in rows}
+    assert len(rows) == 900 and len(set(follows.values())) == 900
+    assert all(follows[f"text {i}"] == f"text {i + 1}" for i in range(1, 299))
+
+
 def test_url_rules_and_mined_verdicts(spark):
     # Invented addresses.
     urls = [f"https://a{i % 7}.example.org/{p}/x" for i in range(60) for p in ("en", "es")] + [
