@@ -229,6 +229,21 @@ def test_fingerprints_of_one_line_texts_keep_unchanged_sentences(spark):
     assert [r["near_edited"] for r in rows] == pytest.approx([3 / 5, 3 / 5])
 
 
+def test_likeness_of_long_texts_follows_from_the_returned_digests(spark):
+    draw = random.Random(7)
+    long = "\n".join(f"line {i}" for i in range(20_000))
+    texts = [long, long.replace("1", "one"), *["\n".join(f"l{draw.randint(0, 40)}" for _ in range(draw.randint(0, 60))) for _ in range(120)]]
+    edited = F.substring("text", F.lit(1), F.floor(F.length("text") * 3 / 4).cast("int"))
+    rows = sorted(fingerprint_edits(with_next(_docs(spark, texts, row=texts)).withColumn("edited", edited)).collect())
+    share = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b)) if a or b else 1
+    for row, following in zip(rows, rows[1:] + rows[:1]):
+        assert row["near_edited"] == pytest.approx(share(row["passages"], row["edited_passages"]))
+        assert row["near_next"] == pytest.approx(share(row["passages"], following["passages"]))
+        assert len(row["passages"]) == len({line for line in texts[row["doc_id"]].split("\n") if line})
+    none = with_next(_docs(spark, []))
+    assert fingerprint_edits(none.withColumn("edited", F.col("text"))).count() == 0
+
+
 def test_neighbours_of_sparse_missing_and_repeated_ids(spark):
     ids = [i << 45 for i in range(300)] + [None] * 300 + [5] * 300
     docs = spark.createDataFrame([(d, f"text {i}") for i, d in enumerate(ids)], "doc_id bigint, text string")
