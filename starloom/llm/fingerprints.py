@@ -10,7 +10,7 @@ from starloom import runtime
 #: Cells of the published fingerprint in each of its three parts, and the least number of those that are compared.
 WIDTH = 8
 #: Steps of peeling, each in one part of the cells, before a larger sketch is tried.
-STEPS = 9
+STEPS = 6
 _CHECK = (1 << 24) - 1
 #: What stands between two passages: line breaks, or the white space after a sentence. CJK sentences have none.
 BREAK = r"\n+|(?<=[.!?])\s+|(?<=[。！？])"
