@@ -17,7 +17,7 @@ LETTERS, OCCURRENCES = 5, 3
 #: A variant's leading form is at least so many times as common as the variant.
 LEAD = 2
 #: Distinct words that a task counts before it hands on its sums.
-HELD = 400_000
+HELD = 150_000
 #: Two words one letter apart agree in all but one of so many parts.
 PARTS = 3
 #: Words of a block that one task compares with as many others, and the least number of words multiplied at a time.
