@@ -45,9 +45,13 @@ def complete_customers(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Drop incomplete rows, keep each id's newest complete version, strip names, decode codes."""
-    latest = keep_latest(complete_customers(raw), ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAKERS)
+    return clean_customer_values(keep_latest(complete_customers(raw), ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAKERS))
+
+
+def clean_customer_values(rows: DataFrame) -> DataFrame:
+    """Strip names and decode codes of customer rows, whichever versions they are."""
     return load_pass(
-        latest.select(
+        rows.select(
             "cst_id",
             "cst_key",
             strip("cst_firstname").alias("cst_firstname"),

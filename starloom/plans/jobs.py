@@ -98,6 +98,16 @@ def build_warehouse_job(spark: SparkSession, root: str, profile: str = REPAIRED,
     return build_warehouse(spark, root, runtime.new_run_dir(spark, "warehouse"), profile, as_of)
 
 
+def register_layers_job(spark: SparkSession, root: str, warehouse: str | None = None,
+                        as_of: dt.date | str | None = None) -> DataFrame:
+    """All three layers as typed catalog tables, with every column's type and fill. Without ``warehouse`` the tables
+    live beside the session's own tables, so that they outlast this run's work folders."""
+    from starloom.plans.warehouse import register_layers
+
+    home = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return register_layers(spark, root, warehouse or f"{home}/starloom", as_of)
+
+
 def write_fact_by_month_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Write the repaired fact partitioned by order month; returns rows per stored partition."""
     from starloom.plans.warehouse import write_fact_by_month

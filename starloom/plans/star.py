@@ -9,6 +9,7 @@ version squared; its totals are compared with the repaired ones in ``starloom.pl
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -129,8 +130,9 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def _dated(sales: DataFrame) -> DataFrame:
+def _dated(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return sales.select(
+        *keep,
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
         "sls_cust_id",
@@ -146,11 +148,12 @@ def _dated(sales: DataFrame) -> DataFrame:
 FACT_LINE_COLUMNS = [c for c in FACT_SALES.names if c != "sales_key"]
 
 
-def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFrame,
+               keep: Sequence[str] = ()) -> DataFrame:
     """Sales lines with their customer key and the key of the product version valid on the order
     date (undated orders count as ordered before any version, so they take the first). Lines
-    lacking either key are dropped; every other line gives exactly one row."""
-    s = _dated(sales_repaired)
+    lacking either key are dropped; every other line gives exactly one row. Columns named in ``keep`` stay."""
+    s = _dated(sales_repaired, keep)
     cust = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
     versions = products.select(
         F.col("product_number").alias("__pn"),
@@ -168,7 +171,7 @@ def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFr
     with_cust = lookup(s, cust, ["sls_cust_id"], ["__cid"], how="inner")
     with_prod = lookup(with_cust, versions, ["sls_prd_key"], ["__pn"], how="inner",
                        condition=valid_on_order_date)
-    return drop_orphans(with_prod.select(*FACT_LINE_COLUMNS), ["product_key", "customer_key"])
+    return drop_orphans(with_prod.select(*keep, *FACT_LINE_COLUMNS), ["product_key", "customer_key"])
 
 
 def fact_lines_literal(sales: DataFrame, customers_literal: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import CheckFailed, require_foreign_key, require_primary_key
+from starloom.operators.frames import nulls_from_empty
 from starloom.plans import cleaning
 from starloom.plans.star import (
     LITERAL,
@@ -29,12 +31,13 @@ from starloom.plans.star import (
     dim_products,
     fact_lines,
     fact_lines_literal,
+    materialize,
     number_facts,
 )
-from starloom.schemas import CLEAN_TABLES, FACT_FOREIGN_KEYS, RAW_TABLES, TableSpec
-from starloom.sources.catalog import define_layer, register_published
+from starloom.schemas import CLEAN_TABLES, CURATED_TABLES, FACT_FOREIGN_KEYS, RAW_TABLES, TableSpec
+from starloom.sources.catalog import define_layer, describe_tables, register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
-from starloom.sources.publish import commit_versions, publish, read_published, write_version
+from starloom.sources.publish import commit_versions, current_versions, publish, read_published, write_version
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,12 @@ def _summary(spark: SparkSession, counts: Mapping[str, int], column: str) -> Dat
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], f"table_name string, {column} bigint")
 
 
+def _present_rows(spark: SparkSession, warehouse: str, name: str) -> int:
+    """Rows of the table's current version, 0 before its first one."""
+    path = current_versions(spark, warehouse).get(name)
+    return spark.read.parquet(path).count() if path else 0
+
+
 # ------------------------------------------------------------------ CSV loads
 
 def ingest_extracts(spark: SparkSession, csv_root: str, warehouse: str,
@@ -65,20 +74,20 @@ def ingest_extracts(spark: SparkSession, csv_root: str, warehouse: str,
 
     Each table is read by position, converted to its declared types and published on its own; a
     table whose file has a bad record keeps its previous rows while the other tables load. The layer's
-    tables can be queried by name afterwards. Returns rows loaded per table that loaded, and logs why the
-    others did not; if none did, the load fails. ``multi_line`` as in ``read_csv_strict``."""
-    define_layer(spark, INGESTION, specs)
+    tables can be queried by name afterwards. Returns the rows that each table now holds, and logs why tables
+    did not load; if none did, the load fails. ``multi_line`` as in ``read_csv_strict``."""
+    define_layer(spark, INGESTION, specs, warehouse)
     loaded, failures = {}, []
     for spec in specs:
         path = f"{csv_root.rstrip('/')}/{EXTRACT_FILES[spec.name]}"
         try:
             df = read_csv_strict(spark, path, spec, multi_line)
             publish(spark, warehouse, {f"{INGESTION}.{spec.name}": df})
-            loaded[spec.name] = read_published(spark, warehouse, f"{INGESTION}.{spec.name}").count()
         except (CheckFailed, PySparkException) as err:
             failures.append(f"{spec.name}: {err}")
             log.error("%s keeps its previous rows: %s", spec.name, err)
-    if not loaded:
+        loaded[spec.name] = _present_rows(spark, warehouse, f"{INGESTION}.{spec.name}")
+    if len(failures) == len(specs):
         raise CheckFailed("ingestion failed for " + "; ".join(failures))
     register_published(spark, warehouse)
     return _summary(spark, loaded, "rows_loaded")
@@ -99,6 +108,35 @@ def reload_extracts(spark: SparkSession, csv_root: str, warehouse: str,
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_skipped bigint")
 
 
+@dataclass
+class Delivery:
+    """What a delivery did: a row per table (``table_name``, ``outcome``, ``row_count``) and why it stopped, if it did."""
+
+    report: DataFrame
+    stopped_by: str | None
+
+
+def load_delivery(spark: SparkSession, csv_root: str, warehouse: str, specs: tuple[TableSpec, ...] = CLEAN_TABLES,
+                  multi_line: bool = True) -> Delivery:
+    """Reload the transformation layer table by table from a delivery that may be damaged.
+
+    Files are read as in ``reload_extracts``. One without rows (no byte, or only a header) empties its table. The first
+    value that does not fit its column ends the loading: that table and all after it keep their rows. Each table's
+    ``outcome`` is 'loaded', 'emptied' or 'kept'; ``row_count`` is what it holds afterwards."""
+    rows, stopped_by = [], None
+    for spec in specs:
+        name = f"{TRANSFORMATION}.{spec.name}"
+        if stopped_by is None:
+            try:
+                publish(spark, warehouse, {name: read_csv_lenient(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec, multi_line).rows})
+            except CheckFailed as err:
+                stopped_by = str(err)
+                log.error("the delivery ends at %s, which keeps its rows: %s", spec.name, err)
+        present = _present_rows(spark, warehouse, name)
+        rows.append((spec.name, "kept" if stopped_by else "loaded" if present else "emptied", present))
+    return Delivery(spark.createDataFrame(rows, "table_name string, outcome string, row_count bigint"), stopped_by)
+
+
 def export_clean_csv(spark: SparkSession, extracts: Extracts, out_root: str,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Write each cleaned table as a headed CSV folder named after it; returns rows written."""
@@ -109,12 +147,14 @@ def export_clean_csv(spark: SparkSession, extracts: Extracts, out_root: str,
 
 # ------------------------------------------------------------------ full refresh
 
-def cleaned_tables(x: Extracts, as_of: dt.date | str | None = None, profile: str = REPAIRED) -> dict[str, DataFrame]:
-    """The six cleaned tables (sales with the listed order-date corrections only)."""
+def cleaned_tables(x: Extracts, as_of: dt.date | str | None = None, repair_dates: bool = False) -> dict[str, DataFrame]:
+    """The six cleaned tables. Sales get the listed order-date corrections; with ``repair_dates`` the remaining broken
+    order dates are imputed too."""
+    clean_sales = cleaning.clean_sales_repaired if repair_dates else cleaning.clean_sales
     return {
         "crm_cust_info": cleaning.clean_customers(x.customers),
         "crm_prd_info": cleaning.clean_products(x.products),
-        "crm_sales_details": cleaning.clean_sales(x.sales, x.fixes),
+        "crm_sales_details": clean_sales(x.sales, x.fixes),
         "erp_cust_az12": cleaning.clean_demographics(x.demographics, as_of),
         "erp_loc_a101": cleaning.clean_locations(x.locations),
         "erp_px_cat_g1v2": cleaning.clean_categories(x.categories),
@@ -133,25 +173,24 @@ def check_star(tables: Mapping[str, DataFrame]) -> None:
 
 
 def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profile: str = REPAIRED,
-                    as_of: dt.date | str | None = None) -> DataFrame:
+                    as_of: dt.date | str | None = None, register: bool = False) -> DataFrame:
     """Full refresh from the raw extracts in ``source_root`` to a published star schema under
     ``warehouse``. The curated tables are built from the written transformation layer, checked
     (keys unique and non-NULL, fact keys present in their dimensions) and published together only if
-    every check passes. Returns the published tables' row counts."""
+    every check passes. With ``register`` the catalog's tables of all three layers then read these versions.
+    Returns the published tables' row counts."""
     if profile not in (REPAIRED, LITERAL):
         raise ValueError(f"unknown profile {profile!r}")
     x = Extracts.read(spark, source_root)
     raw = dict(zip([s.name for s in RAW_TABLES],
                    [x.customers, x.products, x.sales, x.demographics, x.locations, x.categories]))
     raw["order_date_fixes"] = x.fixes
-    publish(spark, warehouse, {f"{INGESTION}.{k}": v for k, v in raw.items()})
+    publish(spark, warehouse, {f"{INGESTION}.{k}": nulls_from_empty(v) for k, v in raw.items()})
 
     ing = {k: read_published(spark, warehouse, f"{INGESTION}.{k}") for k in raw}
     xi = Extracts(ing["crm_cust_info"], ing["crm_prd_info"], ing["crm_sales_details"], ing["erp_cust_az12"],
                   ing["erp_loc_a101"], ing["erp_px_cat_g1v2"], ing["order_date_fixes"])
-    cleaned = cleaned_tables(xi, as_of)
-    if profile == REPAIRED:
-        cleaned["crm_sales_details_repaired"] = cleaning.clean_sales_repaired(xi.sales, xi.fixes)
+    cleaned = cleaned_tables(xi, as_of, repair_dates=profile == REPAIRED)
     publish(spark, warehouse, {f"{TRANSFORMATION}.{k}": v for k, v in cleaned.items()})
 
     tr = {k: read_published(spark, warehouse, f"{TRANSFORMATION}.{k}") for k in cleaned}
@@ -168,16 +207,27 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profi
     dim_c = spark.read.parquet(written[f"{CURATED}.dim_customers"])
     dim_p = spark.read.parquet(written[f"{CURATED}.dim_products"])
     if profile == REPAIRED:
-        lines = fact_lines(tr["crm_sales_details_repaired"], dim_c, dim_p)
+        lines = fact_lines(tr["crm_sales_details"], dim_c, dim_p)
     else:
         lines = fact_lines_literal(tr["crm_sales_details"], dim_c, dim_p)
-    written[f"{CURATED}.fact_sales"] = write_version(number_facts(lines), warehouse, f"{CURATED}.fact_sales", run)
+    written[f"{CURATED}.fact_sales"] = write_version(number_facts(materialize(lines)), warehouse, f"{CURATED}.fact_sales", run)
     commit_versions(spark, warehouse, written, checks=check_star)
-    register_published(spark, warehouse)
+    if register:
+        register_published(spark, warehouse)
     counts = {name.rpartition(".")[2]: spark.read.parquet(path).count() for name, path in written.items()}
     return _summary(spark, counts, "row_count")
 
 
+def register_layers(spark: SparkSession, source_root: str, warehouse: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Refresh the warehouse and make its 15 tables readable by SQL, each layer as a namespace of typed tables.
+
+    Existing tables move to the new versions once all keys are checked. Returns a row per column, as in
+    ``describe_tables``."""
+    build_warehouse(spark, source_root, warehouse, REPAIRED, as_of, register=True)
+    layers = {INGESTION: RAW_TABLES, TRANSFORMATION: CLEAN_TABLES, CURATED: CURATED_TABLES}
+    return describe_tables(spark, [f"{layer}.{spec.name}" for layer, specs in layers.items() for spec in specs])
+
+
 def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = 8) -> DataFrame:
     """Write the fact partitioned by order year and month (undated rows in a partition of their
     own), replacing only the partitions being written. Returns rows stored per partition.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,16 +42,36 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def remove_run_dirs(spark: SparkSession) -> int:
-    """Delete every folder that ``new_run_dir`` named in this process, once the results built on them have been
-    used. Returns how many there were to delete."""
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process has written. False if there was none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def remove_run_dirs(spark: SparkSession, keep: int = 0) -> int:
+    """Delete every folder that ``new_run_dir`` named in this process, but for the first ``keep``, once the results
+    built on them have been used. Returns how many there were to delete."""
     deleted = 0
-    while _made:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
-        deleted += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    while len(_made) > keep:
+        deleted += delete_folder(spark, _made.pop())
     return deleted
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end all run folders named within the block. Nothing built on them can be read afterwards."""
+    before = len(_made)
+    try:
+        yield
+    finally:
+        remove_run_dirs(spark, before)
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` as Parquet to a fresh folder of the shared work area and read it back.
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from starloom.runtime import delete_folder, folder_exists
+
 LOG_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
     StructField("path", StringType(), False),
@@ -25,6 +27,10 @@ LOG_SCHEMA = StructType([
 ])
 
 
+#: Version folders written by this process: (warehouse, table name, folder).
+_written: list[tuple[str, str, str]] = []
+
+
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
@@ -63,10 +69,26 @@ def write_version(df: DataFrame, root: str, name: str, run: str | None = None,
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _written.append((root, name, folder))
     writer.parquet(folder)
     return folder
 
 
+def remove_old_versions(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
+    """Delete the versions of the named tables that this process wrote and that are not current, so that nothing keeps
+    their rows. Returns the folders of older versions by other processes, which are left to whoever runs those."""
+    current = current_versions(spark, root)
+    old = [w for w in _written if w[0] == root and w[1] in names and w[2] != current.get(w[1])]
+    for entry in old:
+        delete_folder(spark, entry[2])
+        _written.remove(entry)
+    log = _log(spark, root)
+    logged = [] if log is None else log.where(F.col("table_name").isin(list(names))).select("table_name", "path").collect()
+    gone = {folder for _, _, folder in old}
+    return sorted(r["path"] for r in logged
+                  if r["path"] != current[r["table_name"]] and r["path"] not in gone and folder_exists(spark, r["path"]))
+
+
 def commit_versions(
     spark: SparkSession,
     root: str,
