@@ -204,6 +204,20 @@ def erp_id_collisions_job(spark: SparkSession, root: str) -> DataFrame:
         collisions(l_raw, cleaning.location_id("cid"), "erp_loc_a101"))
 
 
+def value_conflicts(erp: DataFrame, value: str, table: str) -> DataFrame:
+    """The ids of a cleaned ERP table (``cid``) with several different values, of which the customer dimension takes none."""
+    return (erp.where(F.col("cid").isNotNull()).groupBy("cid")
+            .agg(F.min(value).cast("string").alias("least"), F.max(value).cast("string").alias("greatest"), F.count(value).alias("rows"))
+            .where("least <> greatest").select(F.lit(table).alias("table_name"), F.lit(value).alias("column_name"), "cid", "least", "greatest", "rows"))
+
+
+def erp_value_conflicts_job(spark: SparkSession, root: str, as_of: dt.date | str | None = AS_OF_DEFAULT) -> DataFrame:
+    """Customers whose ERP rows disagree on the birth date or the country, with the least and greatest value."""
+    x = Extracts.read(spark, root)
+    return value_conflicts(cleaning.clean_demographics(x.demographics, as_of, strip_id=True), "bdate", "erp_cust_az12").unionByName(
+        value_conflicts(cleaning.clean_locations(x.locations), "cntry", "erp_loc_a101"))
+
+
 def unmatched_erp_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """ERP ids (stripped, then shortened) that match no cleaned CRM customer number."""
     x = Extracts.read(spark, root)
