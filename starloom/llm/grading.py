@@ -122,11 +122,12 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, least: float = 0.7, sam
     """Grade every row of ``docs`` (``doc_id``, ``text``) by what ``ratings`` (``doc_id``, integer ``grade`` from
     0, the worst) says about some of them.
 
-    Returns the columns of ``docs`` and ``expected_grade``, ``top_probability`` (of the best grade) and
+    Returns the columns of ``docs`` (but for those named like the following) and ``expected_grade``, ``top_probability`` (of the best grade) and
     ``kept``: false if that is below ``least`` and the text's own words speak against it. So a low share of good
     ratings alone rejects nothing. The model is fitted on at most ``sample`` rated documents and
     sent to the executors (one megabyte); every document is then scored on its whole text. NULL and empty
     texts get the base rates. Without any rating all documents are kept. Reruns agree."""
+    docs = docs.drop("expected_grade", "top_probability", "kept")
     rows, grades = rated(docs, ratings, sample)
     model = fit_ordinal(rows, grades) if len(set(grades.tolist())) > 1 else None
     if model is None:

@@ -52,10 +52,10 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
 
     FP-growth finds the frequent combinations of tokens and verdict. Returns ``antecedent``, ``verdict``,
     ``confidence``, ``support`` and ``posted``: the combination's rarest token, under which the index lists it."""
-    mark = F.concat(F.lit("="), F.col("verdict"))
+    mark = F.concat(F.lit("."), F.col("verdict"))  # no token holds a dot
     model = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE, itemsCol="items").fit(
         labelled.select(F.concat("tokens", F.array(mark)).alias("items")))
-    rules = model.associationRules.where(F.col("consequent")[0].startswith("=")).select(
+    rules = model.associationRules.where(F.col("consequent")[0].startswith(".")).select(
         "antecedent", F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support")
     frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (rules.withColumn("token", F.explode("antecedent")).join(frequency, "token")

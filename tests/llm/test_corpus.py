@@ -266,6 +266,26 @@ def test_url_rules_and_mined_verdicts(spark):
     assert [(r["host"], r["path"], r["rule"]) for r in rows[3:]] == [("", "", None), ("", "", None), ("org", "", None)]
 
 
+def test_a_host_named_like_a_verdict_is_judged_like_others(spark):
+    urls = ["https://=allow.org/x", "https://.allow.org/x", "https://allow.org/allow", "https://=allow.net/x"]
+    assert judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).count() == 4
+
+
+def test_grades_replace_columns_of_their_names(spark):
+    docs = _docs(spark, ["some text"] * 4, kept=["a"] * 4, top_probability=["b"] * 4)
+    ratings = spark.createDataFrame([(0, 0), (1, 2)], "doc_id bigint, grade int")
+    rows = grade_documents(docs, ratings).collect()
+    assert len(rows) == 4 and all(r["kept"] is True for r in rows)
+
+
+def test_tokens_of_long_white_space():
+    codec = tokenizer.load(tokenizer.tokenizer_dir(None))
+    tree = TokenTree("word" + " " * 1_000_000 + "end", codec)
+    assert tree.tokens == len(tokenizer.encode(codec, tree.text)) > 1
+    short = "a<|endoftext|>b" + " " * 4_990 + "\n\tc"
+    assert tokenizer.encode(codec, short + " " * 20).tolist() == tokenizer.encode(codec, short).tolist() + codec.encode_ordinary(" " * 20)
+
+
 def test_preference_pairs_share_the_prompt_once(spark):
     # Made-up chat turns.
     schema = "conv_id bigint, turn bigint, role string, text string"

@@ -23,3 +23,19 @@ def test_mix_takes_documents_without_an_id_of_their_own(spark):
     # Both sources have targets above their sizes, so every text is taken.
     mixed = Counter(r["text"] for r in corpus_pipeline.mix(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
     assert set(mixed) == {_text(i) for i in range(9)} and all(mixed[_text(i)] <= 2 for i in range(8)) and mixed[_text(8)] <= 4
+
+
+def test_good_documents_stay_with_their_own_columns(spark, tmp_path):
+    # Made-up ratings: every third text is junk.
+    rows = [(i, "a", _text(i % 50) + " junk" * (i % 3 == 0), "own") for i in range(300)]
+    spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(200)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows, SCHEMA + ", kept string")
+    found = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns and sorted(r["doc_id"] for r in found.collect()) == [i for i in range(300) if i % 3]
+    assert {r["kept"] for r in found.collect()} == {"own"}
+
+
+def test_every_stage_takes_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
