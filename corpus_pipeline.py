@@ -18,7 +18,8 @@ from starloom.llm.packing import pack_documents
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the labelled ones, rejects."""
     ratings = ratings_of(spark.read.parquet(f"{folder}/labels.parquet"))
-    return grade_documents(docs, ratings).where("kept").select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("__document"))
+    return grade_documents(whole, ratings).where("kept").select("__document.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
