@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import tokenizer, vectors
+from starloom.llm import tokenizer
 from starloom.llm.components import connected_components
 from starloom.llm.fingerprints import fingerprint_edits, in_blocks, with_next
 from starloom.llm.grading import grade_documents
@@ -155,19 +155,34 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(200, 205))
 
 
-def test_crowded_vectors_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK", 5_000)
+def _vector_table(spark, rows):
+    return spark.createDataFrame([(i, r, 0) for i, r in enumerate(rows.tolist())], "vec_id bigint, embedding array<float>, label int")
+
+
+def test_sorted_passes_find_links_among_crowded_vectors(spark):
     draw = np.random.default_rng(6)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
     # One label whose vectors have a mean cosine of 0.95, and 500 of them once more, slightly moved.
     rows = unit(unit(draw.standard_normal(64)) + 0.2294 * unit(draw.standard_normal((12_000, 64))))
     rows = np.concatenate([rows, unit(rows[:500] + 0.19 * unit(draw.standard_normal((500, 64))))]).astype(np.float32)
     exact = unit(rows.astype(float))
-    expected = np.concatenate([(part @ exact.T >= 0.98).sum(axis=1) - 1 for part in np.split(exact, 25)]).tolist()
-    table = spark.createDataFrame([(i, r, 0) for i, r in enumerate(rows.tolist())], "vec_id bigint, embedding array<float>, label int")
-    got = {r["vec_id"]: r for r in near_duplicate_vectors(table).collect()}
-    assert sum(expected) > 500 and [got[i]["n_links"] for i in range(12_500)] == expected
-    assert all(got[i]["component_id"] == got[12_000 + i]["component_id"] for i in range(500) if exact[i] @ exact[12_000 + i] >= 0.98)
+    expected = np.concatenate([(part @ exact.T >= 0.98).sum(axis=1) - 1 for part in np.split(exact, 25)])
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(_vector_table(spark, rows)).collect()}
+    links = np.array([got[i]["n_links"] for i in range(12_500)])
+    assert expected.sum() > 500 and (links <= expected).all() and links.sum() >= 0.95 * expected.sum()
+
+
+def test_copies_and_large_groups_of_near_vectors(spark):
+    draw = np.random.default_rng(3)
+    far = draw.standard_normal((900, 32))
+    # 700 near copies of one vector, many blocks long, and 400 exact copies of another.
+    rows = np.concatenate([far, far[0] + 0.02 * draw.standard_normal((700, 32)), np.repeat(far[1:2], 400, axis=0)])
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(_vector_table(spark, rows), window=32).collect()}
+    assert [got[i]["n_links"] for i in (1, 1600, 1999)] == [400] * 3 and got[1999]["component_id"] == 1
+    near = [got[i] for i in (0, *range(900, 1600))]
+    assert {r["component_id"] for r in near} == {0} and sum(r["n_links"] for r in near) >= 0.95 * 701 * 700
+    assert max(r["n_links"] for r in near) <= 700 and sum(r["kept"] for r in got.values()) == 900
+    assert near_duplicate_vectors(_vector_table(spark, rows[:0])).count() == 0
 
 
 def test_grades_on_held_out_texts(spark):
