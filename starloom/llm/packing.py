@@ -41,17 +41,14 @@ def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return best[capacity], pattern
 
 
-def cutting_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """Patterns and how often to use each, so that together they hold exactly ``counts[c]`` pieces of ``c``
-    units in few sequences of ``capacity`` units.
+def solve_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
+    """Patterns and how often, in fractions, to use each, so that about ``counts[c]`` pieces of ``c`` units fill
+    the fewest sequences of ``capacity`` units.
 
     Column generation: the linear program over patterns starts from one pattern per length; its dual prices
     value the lengths, and a knapsack finds the pattern worth most, which enters until none is worth more
-    than the sequence it takes. Uses are rounded down; the pieces left over, fewer than a few per length,
-    go first-fit by decreasing length."""
+    than the sequence it takes."""
     present = np.flatnonzero(counts)
-    if not len(present):
-        return []
     # Slightly uneven needs keep the simplex steps from going in circles among equal solutions.
     need = counts[present] * (1 + 1e-4 * np.random.default_rng(7).random(len(present)))
     basis = np.diag((capacity // present).astype(float))
@@ -69,21 +66,33 @@ def cutting_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray
         entering = np.linalg.solve(basis, pattern[present])
         ratios = np.where(entering > 1e-9, uses / np.maximum(entering, 1e-9), np.inf)
         basis[:, int(np.argmin(ratios))] = pattern[present]
-    plan, left = [], counts.astype(int).copy()
-    for column, times in zip(basis.T, np.floor(uses + 1e-6).astype(int)):
-        pattern = np.zeros(capacity + 1, dtype=int)
-        pattern[present] = np.rint(column).astype(int)
-        times = min(int(times), *(left[pattern > 0] // pattern[pattern > 0]).tolist())
-        if times > 0:
-            plan.append((pattern, times))
-            left -= pattern * times
+    patterns = np.zeros((len(present), capacity + 1), dtype=np.int64)
+    patterns[:, present] = np.rint(basis.T)
+    return list(zip(patterns, uses.tolist()))
+
+
+def cutting_patterns(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """Patterns and how often to use each, so that together they hold exactly ``counts[c]`` pieces of ``c``
+    units in few sequences of ``capacity`` units.
+
+    The uses that ``solve_patterns`` finds are rounded down. What this leaves of a large corpus, a small share, is
+    solved again, until only a few pieces per length remain. These go first-fit by decreasing length."""
+    plan, left, before = [], counts.astype(np.int64), np.inf
+    while 0 < left.sum() < before / 2:
+        before = left.sum()
+        for pattern, uses in solve_patterns(left, capacity):
+            held = pattern > 0
+            times = min(int(uses + 1e-6), int((left[held] // pattern[held]).min()))
+            if times > 0:
+                plan.append((pattern, times))
+                left = left - pattern * times
     rest: list[np.ndarray] = []
     room: list[int] = []
     for units in np.flatnonzero(left)[::-1]:
         for _ in range(left[units]):
             at = next((i for i, r in enumerate(room) if r >= units), len(room))
             if at == len(room):
-                rest.append(np.zeros(capacity + 1, dtype=int))
+                rest.append(np.zeros(capacity + 1, dtype=np.int64))
                 room.append(capacity)
             rest[at][units] += 1
             room[at] -= int(units)
