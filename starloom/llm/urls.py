@@ -47,20 +47,37 @@ def url_tokens(url: str) -> Column:
     return F.array_sort(F.array_distinct(F.concat(host, rest)))
 
 
+def merge_tokens(parsed: DataFrame, labelled: int) -> DataFrame:
+    """Replace each set of ``tokens`` in ``parsed`` by ``units``, where tokens that occur on the same labelled
+    pages (those with a ``verdict``, ``labelled`` in number) are one unit, named after the first of them.
+
+    Such tokens foretell the same, and each would double the number of combinations. Tokens too rare for a rule are
+    left out, so that the units are few."""
+    sets = parsed.groupBy("tokens").agg(F.count("verdict").alias("pages"))
+    words = sets.withColumn("token", F.explode("tokens"))
+    # Equal sums over all distinct sets that hold a token stand for equal sets of pages.
+    where = [F.bit_xor(F.xxhash64(F.lit(seed), "tokens")).alias(f"where{seed}") for seed in (0, 1)]
+    units = (words.where("pages > 0").groupBy("token").agg(F.sum("pages").alias("n"), *where)
+             .where(F.col("n") >= SUPPORT * labelled).groupBy("n", "where0", "where1")
+             .agg(F.min("token").alias("unit"), F.collect_list("token").alias("same"))
+             .select("unit", F.explode("same").alias("token")))
+    return words.join(units, "token").groupBy("tokens").agg(F.array_sort(F.collect_set("unit")).alias("units"))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Token combinations that foretell a verdict, from ``labelled`` (``tokens``, ``verdict``).
+    """Combinations of units that foretell a verdict, from ``labelled`` (``units``, ``verdict``).
 
-    FP-growth finds the frequent combinations of tokens and verdict. Returns ``antecedent``, ``verdict``,
-    ``confidence``, ``support`` and ``posted``: the combination's rarest token, under which the index lists it."""
+    FP-growth finds the frequent combinations of units and verdict. Returns ``antecedent``, ``verdict``,
+    ``confidence``, ``support`` and ``posted``: the combination's rarest unit, under which the index lists it."""
     mark = F.concat(F.lit("."), F.col("verdict"))  # no token holds a dot
     model = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE, itemsCol="items").fit(
-        labelled.select(F.concat("tokens", F.array(mark)).alias("items")))
+        labelled.select(F.concat("units", F.array(mark)).alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0].startswith(".")).select(
         "antecedent", F.substring(F.col("consequent")[0], 2, 99).alias("verdict"), "confidence", "support")
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (rules.withColumn("token", F.explode("antecedent")).join(frequency, "token")
+    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("unit"), "freq")
+    return (rules.withColumn("unit", F.explode("antecedent")).join(frequency, "unit")
             .groupBy("antecedent", "verdict", "confidence", "support")
-            .agg(F.min_by("token", F.struct("freq", "token")).alias("posted")))
+            .agg(F.min_by("unit", F.struct("freq", "unit")).alias("posted")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -69,7 +86,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest stated rule that fits, else NULL), ``verdict``
     and ``confidence`` (of the mined rule that decided, else NULL). A stated rule decides where one fits. Those
     pages serve as labels, from which token combinations are mined; the most confident one that a page's URL
-    holds decides the other pages. Where none fits, as for NULL URLs, the commoner label decides, or ``allow``
+    holds decides the other pages. Tokens that labelled pages only hold together count as one, so any of them
+    stands for all. Where no combination fits, as for NULL URLs, the commoner label decides, or ``allow``
     without any labels. Each distinct set of tokens is matched once, however many pages share it."""
     parsed = (pages.select("page_id", "url").withColumns({"host": host_of("url"), "path": path_of("url")})
               .withColumn("stated", stated_rule(rules)).withColumn("tokens", url_tokens("url"))
@@ -81,12 +99,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     if not counts:
         return parsed.select("page_id", "host", "path", "rule", F.lit(common).alias("verdict"), F.lit(None).cast("double").alias("confidence"))
 
-    mined = runtime.materialize(mine_rules(labelled), "rules")
-    sets = parsed.where("verdict is null").select(F.col("tokens").alias("set")).distinct()
+    merged = runtime.materialize(merge_tokens(parsed, sum(counts.values())), "units")
+    mined = runtime.materialize(mine_rules(labelled.join(merged, "tokens", "left").select(
+        "verdict", F.coalesce("units", F.array().cast("array<string>")).alias("units"))), "rules")
     best = F.max_by(F.struct(F.col("verdict").alias("mined"), "confidence"),
                     F.struct("confidence", "support", F.size("antecedent"), "antecedent"))
-    matched = (sets.withColumn("posted", F.explode("set")).join(mined, "posted")
-               .where(F.size(F.array_except("antecedent", "set")) == 0).groupBy("set").agg(best.alias("best")))
+    matched = (merged.withColumn("posted", F.explode("units")).join(mined, "posted")
+               .where(F.size(F.array_except("antecedent", "units")) == 0)
+               .groupBy(F.col("tokens").alias("set")).agg(best.alias("best")))
     return parsed.join(matched, F.col("verdict").isNull() & (F.col("tokens") == F.col("set")), "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "best.mined", F.lit(common)).alias("verdict"),
         "best.confidence")

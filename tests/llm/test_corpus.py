@@ -14,7 +14,7 @@ from starloom.llm.fingerprints import fingerprint_edits, in_blocks, with_next
 from starloom.llm.grading import grade_documents
 from starloom.llm.minhash import near_duplicates
 from starloom.llm.mixing import capped_targets, mix_sources
-from starloom.llm.packing import pack_documents
+from starloom.llm.packing import cutting_patterns, pack_documents
 from starloom.llm.preferences import preference_pairs
 from starloom.llm.sharding import contiguous_cuts, shard_by_size, smallest_capacity
 from starloom.llm.token_counts import TokenTree, count_tokens_after_edits
@@ -103,6 +103,18 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_documents(_docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("pieces", [10**3, 10**5, 10**8, 10**11])
+def test_packing_plans_stay_near_the_least_possible(pieces):
+    units = np.arange(129)
+    for shares in (1.0 * (units > 0), np.exp(-units / 20) * (units > 0), np.where(units > 70, 1, 0.05) * (units > 0)):
+        counts = np.floor(pieces * shares / shares.sum()).astype(np.int64)
+        plan = cutting_patterns(counts, 128)
+        assert (sum(pattern * times for pattern, times in plan) == counts).all()
+        assert all(pattern @ units <= 128 for pattern, _ in plan)
+        least = max(math.ceil(counts @ units / 128), counts[65:].sum())
+        assert sum(times for _, times in plan) <= 1.03 * least + 1
+
+
 def test_ids_equal_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
@@ -286,6 +298,15 @@ def test_a_host_named_like_a_verdict_is_judged_like_others(spark):
     assert judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).count() == 4
 
 
+def test_many_words_that_occur_together_are_mined_as_one(spark):
+    words = "/".join("w" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(40))
+    # Invented addresses: all blocked pages share 40 words, other pages hold some of them.
+    urls = [f"https://a.example.org/es/{words}"] * 30 + ["https://b.example.org/fr/good"] * 70 + [
+        f"https://shop.net/{words}", "https://shop.net/wab", "https://shop.net/good", "https://shop.net/other"]
+    rows = sorted(judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).collect())
+    assert [r["verdict"] for r in rows[100:]] == ["block", "block", "allow", "allow"]
+
+
 def test_grades_replace_columns_of_their_names(spark):
     docs = _docs(spark, ["some text"] * 4, kept=["a"] * 4, top_probability=["b"] * 4)
     ratings = spark.createDataFrame([(0, 0), (1, 2)], "doc_id bigint, grade int")
