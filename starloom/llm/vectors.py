@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -91,10 +92,10 @@ def _compare(least: float):
 def _neighbours(classes: DataFrame, passes: int, window: int) -> DataFrame:
     """Deal the vectors out to the pairs of blocks (``turn``, ``i``, ``j``) in which they are compared."""
     group = ["label", "length"]
-    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    centres = classes.groupBy(*group).agg(
-        vector_to_array(Summarizer.mean(array_to_vector(F.transform("embedding", lambda x: x / size)))).alias("centre"),
-        F.count(F.lit(1)).alias("n"))
+    units = Normalizer(inputCol="vector", outputCol="unit").transform(
+        classes.select(*group, array_to_vector("embedding").alias("vector")))
+    centres = units.groupBy(*group).agg(vector_to_array(Summarizer.mean(F.col("unit"))).alias("centre"),
+                                        F.count(F.lit(1)).alias("n"))
     kind = classes.schema["label"].dataType.simpleString()
     hashed = (classes.join(centres.where("n > 1"), group).select("id", "embedding", *group, "centre", "n")
               .mapInPandas(_hash(passes), f"id bigint, label {kind}, length int, n bigint, turn int, key bigint")
