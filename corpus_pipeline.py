@@ -23,28 +23,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``__row``, a key that depends on a row's id, source and text alone. Ids may be missing or repeated."""
+    """Add ``__row``, a key that depends on a row's id, source and text alone. Ids may be missing or repeated.
+    Among tens of billions of rows a few differ but share a key; ``__check`` tells them apart."""
     ids = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "source", "text")]
     missing = [F.col(c).isNull() for c in ("doc_id", "source", "text")]
-    return docs.withColumn("__row", F.xxhash64(*ids, *missing))
+    return docs.withColumns({"__row": F.xxhash64(*ids, *missing), "__check": F.xxhash64(F.lit("check"), *ids, *missing)})
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows."""
+    return rows.dropDuplicates(["__row", "__check"])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, whatever their ids. Of equal rows one stays."""
     rows = keyed(docs)
     kept = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("__row"))
-    return rows.join(kept.distinct(), "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
+    return once(rows.join(kept.distinct(), "__row", "left_semi")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights: each document appears as
-    often as the mix takes it, to the nearest whole."""
+    often as the mix takes it. One that it takes in part stays whole, so no source with words disappears."""
     rows = keyed(docs)
     taken, _ = mix_sources(rows.select(F.col("__row").alias("doc_id"), "source", "text"))
     copies = (taken.where("size > 0").groupBy(F.col("doc_id").alias("__row"))
-              .agg(F.sum(F.round(F.col("taken") / F.col("size"))).cast("int").alias("__copies")))
+              .agg(F.sum(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("__copies")))
     times = F.explode(F.array_repeat(F.lit(0), F.col("__copies")))
-    return rows.dropDuplicates(["__row"]).join(copies, "__row").withColumn("__copy", times).select(*docs.columns)
+    return once(rows).join(copies, "__row").withColumn("__copy", times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -25,6 +27,18 @@ def test_mix_takes_documents_without_an_id_of_their_own(spark):
     assert set(mixed) == {_text(i) for i in range(9)} and all(mixed[_text(i)] <= 2 for i in range(8)) and mixed[_text(8)] <= 4
 
 
+def test_mix_keeps_a_source_whose_only_document_exceeds_its_target(spark):
+    # Of 1,500 words, c gets a sixteenth: 94, less than half of its one text.
+    rows = [(i, source, " ".join(f"w{i}x{k}" for k in range(50))) for i, source in enumerate("aaaaabbdddddeef")]
+    docs = spark.createDataFrame(rows + [(99, "c", " ".join(map(str, range(250))))], SCHEMA)
+    assert {r["source"] for r in corpus_pipeline.mix(spark, docs, "").collect()} == set("abcdef")
+
+
+def test_different_rows_with_one_key_both_stay(spark):
+    rows = corpus_pipeline.keyed(spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "a", "y")], SCHEMA)).withColumn("__row", F.lit(5))
+    assert sorted(r["text"] for r in corpus_pipeline.once(rows).collect()) == ["x", "y"]
+
+
 def test_good_documents_stay_with_their_own_columns(spark, tmp_path):
     # Made-up ratings: every third text is junk.
     rows = [(i, "a", _text(i % 50) + " junk" * (i % 3 == 0), "own") for i in range(300)]
