@@ -57,13 +57,14 @@ def primary_key_violations(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def foreign_key_violations(
-    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, fact_table: str
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, fact_table: str, copies: str | None = None
 ) -> DataFrame:
-    """Non-NULL fact keys absent from the dimension, with the fact rows holding each.
+    """Non-NULL fact keys absent from the dimension, with the fact rows holding each. ``copies`` names a column that
+    says how many fact rows a row stands for.
 
     The fact is first reduced to distinct keys with counts, so the anti-join moves one row per key."""
     keys = fact.where(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias("__k")).agg(
-        F.count(F.lit(1)).alias("rows")
+        F.sum(F.col(copies) if copies else F.lit(1)).alias("rows")
     )
     dim_keys = dim.select(F.col(dim_key).alias("__d")).where(F.col("__d").isNotNull()).distinct()
     return keys.join(dim_keys, keys["__k"] == dim_keys["__d"], "left_anti").select(

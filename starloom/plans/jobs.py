@@ -4,6 +4,7 @@ and returns the resulting DataFrame."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,10 @@ from starloom.plans.star import LITERAL, REPAIRED, Extracts, build_products, bui
 from starloom.schemas import FACT_FOREIGN_KEYS
 
 
-def _written(df: DataFrame, key: str, table: str) -> DataFrame:
-    """Write a curated table and fail if ``key`` is NULL or repeated in it."""
-    table_rows = runtime.materialize(df, table)
-    require_primary_key(table_rows, key, table)
-    return table_rows
+def _checked(df: DataFrame, key: str, table: str) -> DataFrame:
+    """Fail if ``key`` is NULL or repeated in a curated table, whose rows its numbering has already written."""
+    require_primary_key(df, key, table)
+    return df
 
 
 def clean_customers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -53,17 +53,16 @@ def clean_categories_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customers_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     x = Extracts.read(spark, root)
-    return _written(star.dim_customers(cleaning.clean_customers(x.customers), x.demographics, x.locations, as_of),
-                    "customer_key", "dim_customers")
+    return _checked(star.build_customers(x, REPAIRED, as_of), "customer_key", "dim_customers")
 
 
 def dim_customers_literal_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     x = Extracts.read(spark, root)
-    return star.dim_customers_literal(cleaning.clean_customers(x.customers), x.demographics, x.locations, as_of)
+    return star.build_customers(x, LITERAL, as_of)
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return _written(build_products(Extracts.read(spark, root)), "product_key", "dim_products")
+    return _checked(build_products(Extracts.read(spark, root)), "product_key", "dim_products")
 
 
 def preview_products_job(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
@@ -73,9 +72,10 @@ def preview_products_job(spark: SparkSession, root: str, rows: int = 10) -> Data
 
 def fact_sales_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     built = build_star(Extracts.read(spark, root), REPAIRED, as_of)
-    fact = _written(built.fact_sales(), "sales_key", "fact_sales")
-    for fact_key, dimension, key in FACT_FOREIGN_KEYS:
-        require_foreign_key(fact, getattr(built, dimension), fact_key, key, "fact_sales")
+    fact = built.fact_sales()
+    runtime.together(partial(require_primary_key, fact, "sales_key", "fact_sales"), *[
+        partial(require_foreign_key, fact, getattr(built, dimension), fact_key, key, "fact_sales")
+        for fact_key, dimension, key in FACT_FOREIGN_KEYS])
     return fact
 
 

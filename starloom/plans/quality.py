@@ -21,7 +21,7 @@ from starloom.operators.history import keep_latest
 from starloom.operators.joins import lookup
 from starloom.operators.profile import column_profile, distinct_values, repeated_rows, union_all
 from starloom.plans import cleaning
-from starloom.plans.star import LITERAL, REPAIRED, Extracts, build_products, build_star, materialize
+from starloom.plans.star import LITERAL, REPAIRED, Extracts, build_customers, build_products, build_star, materialize
 from starloom.schemas import RAW_WITH_FIXES
 from starloom.sources.raw import read_raw
 
@@ -276,7 +276,7 @@ def primary_key_violations_job(spark: SparkSession, root: str,
     """NULL or repeated key values in the curated tables and the cleaned tables' natural keys."""
     x = Extracts.read(spark, root)
     rep = build_star(x, REPAIRED, as_of)
-    lit_dim = build_star(x, LITERAL, as_of, products=rep.dim_products).dim_customers
+    lit_dim = build_customers(x, LITERAL, as_of)
     return union_all([
         primary_key_violations(rep.dim_customers, "customer_key", "dim_customers"),
         primary_key_violations(rep.dim_products, "product_key", "dim_products"),
@@ -295,10 +295,10 @@ def foreign_key_violations_job(spark: SparkSession, root: str,
     rep = build_star(x, REPAIRED, as_of)
     lit = build_star(x, LITERAL, as_of, products=rep.dim_products)
     out = []
-    for star_, table in ((rep, "fact_sales"), (lit, "fact_sales_literal")):
-        fact = materialize(star_.fact_lines)
-        out.append(foreign_key_violations(fact, star_.dim_products, "product_key", "product_key", table))
-        out.append(foreign_key_violations(fact, star_.dim_customers, "customer_key", "customer_key", table))
+    for star_, lines, table in ((rep, rep.fact_lines.withColumn("copies", F.lit(1)), "fact_sales"), (lit, lit.matches, "fact_sales_literal")):
+        fact = materialize(lines.select("product_key", "customer_key", "copies"))
+        out.append(foreign_key_violations(fact, star_.dim_products, "product_key", "product_key", table, "copies"))
+        out.append(foreign_key_violations(fact, star_.dim_customers, "customer_key", "customer_key", table, "copies"))
     return union_all(out)
 
 
@@ -306,10 +306,10 @@ def sales_orphans_job(spark: SparkSession, root: str,
                       as_of: dt.date | str | None = AS_OF_DEFAULT) -> DataFrame:
     """Repaired sales lines that get no fact row, and whether the customer, product or both are missing."""
     x = Extracts.read(spark, root)
-    rep = build_star(x, REPAIRED, as_of)
-    sales = cleaning.clean_sales_repaired(x.sales, x.fixes)
-    cust = rep.dim_customers.select(F.col("customer_id").alias("__cid")).distinct()
-    prod = rep.dim_products.select(F.col("product_number").alias("__pn")).where(
+    # The dimensions hold every cleaned customer and product version, and no date decides whether a line has a fact row.
+    sales = cleaning.clean_sales(x.sales, x.fixes)
+    cust = cleaning.clean_customers(x.customers).select(F.col("cst_id").alias("__cid")).distinct()
+    prod = cleaning.clean_products(x.products).select(F.col("prd_key").alias("__pn")).where(
         F.col("__pn").isNotNull()).distinct()
     flagged = lookup(lookup(sales, cust, ["sls_cust_id"], ["__cid"]), prod, ["sls_prd_key"], ["__pn"])
     no_c = F.col("__cid").isNull()
@@ -326,7 +326,7 @@ def fact_multiplication_job(spark: SparkSession, root: str,
     rep = build_star(x, REPAIRED, as_of)
     lit = build_star(x, LITERAL, as_of, products=rep.dim_products)
     per_key_rep = rep.fact_lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("__rep"))
-    per_key_lit = lit.fact_lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("__lit"))
+    per_key_lit = lit.matches.groupBy("product_key").agg(F.sum("copies").alias("__lit"))
     dim = rep.dim_products.where(F.col("product_number").isNotNull()).select("product_key", "product_number")
     joined = dim.join(per_key_rep, "product_key", "left").join(per_key_lit, "product_key", "left")
     return joined.groupBy("product_number").agg(
@@ -345,11 +345,12 @@ def literal_vs_repaired_totals_job(spark: SparkSession, root: str,
 
     def totals(s, profile):
         customers = s.dim_customers.agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
-        facts = s.fact_lines.agg(
-            F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-            F.sum("sales_amount").cast("decimal(20,2)").alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            _count_if(F.col("order_date").isNull()).alias("undated_rows"))
+        lines = s.fact_lines.withColumn("copies", F.lit(1)) if s.matches is None else s.matches
+        facts = lines.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("fact_rows"),
+            F.sum(F.col("sales_amount") * F.col("copies")).cast("decimal(20,2)").alias("total_sales"),
+            F.sum(F.col("quantity") * F.col("copies")).cast("bigint").alias("total_quantity"),
+            F.sum(F.when(F.col("order_date").isNull(), F.col("copies")).otherwise(0)).cast("bigint").alias("undated_rows"))
         one = F.lit(1).alias("__one")
         return customers.select("*", one).join(facts.select("*", one), "__one").select(
             F.lit(profile).alias("profile"), "customers", "fact_rows", "total_sales", "total_quantity",

@@ -20,10 +20,9 @@ REVENUE = "decimal(20,2)"
 
 
 def repaired_star(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Star:
-    """The repaired star schema with its fact lines materialized, for reports."""
-    s = build_star(Extracts.read(spark, root), REPAIRED, as_of)
-    s.fact_lines = materialize(s.fact_lines)
-    return s
+    """The repaired star schema for a report that reads the fact lines once: they are joined as it runs, with only the
+    columns that it needs, and never written."""
+    return build_star(Extracts.read(spark, root), REPAIRED, as_of)
 
 
 def _year(c="order_date"):
@@ -109,7 +108,7 @@ def category_growth_yoy_job(spark: SparkSession, root: str) -> DataFrame:
     s = repaired_star(spark, root)
     dated = Star(s.profile, s.dim_customers, s.dim_products, s.fact_lines.where(F.col("order_date").isNotNull()))
     j = _per_product(dated, by_year=True)
-    cur = j.groupBy("category", "order_year").agg(_revenue("__rev").alias("revenue"))
+    cur = materialize(j.groupBy("category", "order_year").agg(_revenue("__rev").alias("revenue")))
     prev = cur.select(F.col("category").alias("__cat"), (F.col("order_year") + 1).alias("__year"),
                       F.col("revenue").alias("prior_revenue"))
     joined = cur.join(prev, cur["category"].eqNullSafe(prev["__cat"]) & (cur["order_year"] == prev["__year"]), "left")
@@ -230,7 +229,7 @@ def order_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Customers by month of first order, counted in each later month they order again."""
     f = repaired_star(spark, root).fact_lines.where(F.col("order_date").isNotNull())
-    active = f.select("customer_key", F.trunc("order_date", "month").alias("month")).distinct()
+    active = materialize(f.select("customer_key", F.trunc("order_date", "month").alias("month")).distinct())
     cohort = active.groupBy(F.col("customer_key").alias("__ck")).agg(F.min("month").alias("cohort_month"))
     j = lookup(active, cohort, ["customer_key"], ["__ck"])
     since = F.months_between("month", "cohort_month").cast("int")
@@ -241,11 +240,11 @@ def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
 def sales_rollup_country_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and lines by country and category, with per-country subtotals and a grand total."""
     s = repaired_star(spark, root)
-    pairs = s.fact_lines.groupBy("customer_key", "product_key").agg(_revenue().alias("__rev"), _rows().alias("__n"))
     c = s.dim_customers.select(F.col("customer_key").alias("__ck"), "country")
     p = s.dim_products.select(F.col("product_key").alias("__pk"), "category")
-    j = lookup(lookup(pairs, c, ["customer_key"], ["__ck"]), p, ["product_key"], ["__pk"])
-    r = j.rollup("country", "category").agg(
+    j = lookup(lookup(s.fact_lines, c, ["customer_key"], ["__ck"]), p, ["product_key"], ["__pk"])
+    details = j.groupBy("country", "category").agg(_revenue().alias("__rev"), _rows().alias("__n"))
+    r = details.rollup("country", "category").agg(
         _revenue("__rev").alias("revenue"), F.sum("__n").cast("bigint").alias("lines"),
         F.grouping_id().alias("__gid"))
     level = F.when(F.col("__gid") == 0, "detail").when(F.col("__gid") == 1, "country").otherwise("total")
@@ -270,6 +269,66 @@ def customer_order_gaps_job(spark: SparkSession, root: str) -> DataFrame:
         F.max("__gap").cast("int").alias("max_gap_days"))
 
 
+def customer_lifetime_value_job(spark: SparkSession, root: str, as_of: dt.date | str = "2025-01-01") -> DataFrame:
+    """What each customer has been worth up to ``as_of``: revenue, orders, days since the first order, months with
+    orders and revenue per such month. Undated lines count as revenue; customers without sales have a row too."""
+    s = repaired_star(spark, root, as_of)
+    day = F.lit(str(as_of)).cast("date")
+    # A row per order and month carries all that the two distinct counts need.
+    months = (s.fact_lines.where(F.col("order_date").isNull() | (F.col("order_date") <= day))
+              .groupBy(F.col("customer_key").alias("__ck"), "order_number", F.trunc("order_date", "month").alias("month"))
+              .agg(_revenue().alias("__rev"), F.min("order_date").alias("__first")))
+    per = months.groupBy("__ck").agg(
+        _revenue("__rev").alias("__revenue"), F.count_distinct("order_number").alias("__orders"),
+        F.min("__first").alias("__since"), F.count_distinct("month").alias("__months"))
+    j = lookup(s.dim_customers.select("customer_key", "customer_number"), per, ["customer_key"], ["__ck"])
+    revenue = F.coalesce("__revenue", F.lit(0)).cast(REVENUE)
+    return j.select(
+        "customer_key", "customer_number", revenue.alias("revenue"),
+        F.coalesce("__orders", F.lit(0)).cast("bigint").alias("orders"), F.datediff(day, "__since").alias("tenure_days"),
+        F.coalesce("__months", F.lit(0)).cast("int").alias("active_months"),
+        F.when(F.col("__months") > 0, revenue.cast("double") / F.col("__months")).alias("revenue_per_active_month"))
+
+
+def profit_change(lines: DataFrame) -> DataFrame:
+    """Explain each category's change in gross profit from one year to the next.
+
+    ``lines`` hold ``category``, ``product_number``, ``order_year``, ``quantity`` (above 0), ``sales_amount`` and ``cost``
+    (of a unit; NULL counts as 0). For products sold in both years the change is split: ``volume_effect`` is the change in units at
+    last year's unit profit, ``price_effect`` and ``cost_effect`` are this year's units times the changes in unit price
+    and unit cost. ``range_effect`` is the profit of products new this year less that of those no longer sold. The four add up to the
+    whole change. A category has a row for each year in which, and in the year before which, it sold anything."""
+    cost = F.col("quantity") * F.coalesce("cost", F.lit(0))
+    yearly = lines.groupBy("category", "product_number", "order_year").agg(
+        F.sum("quantity").cast("decimal(12,0)").alias("q"), F.sum("sales_amount").cast("decimal(16,2)").alias("s"),
+        F.sum(cost).cast("decimal(16,2)").alias("c"))
+    # Each year of a product meets the next in one grouping, without a join.
+    now = F.struct(F.col("order_year").alias("year"), *[F.col(c).alias(f"{c}1") for c in "qsc"],
+                   *[F.lit(None).cast(yearly.schema[c].dataType).alias(f"{c}0") for c in "qsc"])
+    before = F.struct((F.col("order_year") + 1).alias("year"), *[F.lit(None).cast(yearly.schema[c].dataType).alias(f"{c}1") for c in "qsc"],
+                      *[F.col(c).alias(f"{c}0") for c in "qsc"])
+    both = (yearly.select("category", "product_number", F.explode(F.array(now, before)).alias("v")).select("category", "product_number", "v.*")
+            .groupBy("category", "product_number", "year").agg(*[F.max(f"{c}{i}").alias(f"{c}{i}") for i in (0, 1) for c in "qsc"]))
+    profit, prior = F.col("s1") - F.col("c1"), F.col("s0") - F.col("c0")
+    # This year's units at last year's price and cost; NULL unless the product sold in both years.
+    sales, costs = F.col("q1") * F.col("s0") / F.col("q0"), F.col("q1") * F.col("c0") / F.col("q0")
+    alone = F.when(F.col("q0").isNull(), profit).when(F.col("q1").isNull(), -prior)
+    effects = {"profit": profit, "prior_profit": prior, "volume_effect": sales - costs - prior, "price_effect": F.col("s1") - sales,
+               "cost_effect": costs - F.col("c1"), "range_effect": alone}
+    total = both.groupBy("category", F.col("year").cast("int").alias("order_year")).agg(
+        F.count("q1").alias("__now"), F.count("q0").alias("__before"),
+        *[F.round(F.coalesce(F.sum(effect), F.lit(0)), 2).cast(REVENUE).alias(name) for name, effect in effects.items()])
+    return total.where("__now > 0 and __before > 0").drop("__now", "__before")
+
+
+def profit_change_by_cause_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each category's yearly change in gross profit, by volume, prices, costs and range."""
+    s = repaired_star(spark, root, as_of)
+    p = s.dim_products.select(F.col("product_key").alias("__pk"), "category", "product_number", "cost")
+    sold = s.fact_lines.where("order_date is not null and sales_amount is not null and quantity > 0")
+    return profit_change(lookup(sold, p, ["product_key"], ["__pk"]).withColumn("order_year", _year()))
+
+
 # ------------------------------------------------------------------ approximate reports
 
 def approx_distinct_customers_by_month_job(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +356,7 @@ def approx_top_products_by_lines_job(spark: SparkSession, root: str, share: floa
     key with map-side combining (one row per key leaves each task), so the hot product never
     concentrates in one task; the counts reported are exact."""
     s = repaired_star(spark, root)
-    per_key = s.fact_lines.groupBy("product_key").agg(_rows().alias("__n"))
+    per_key = materialize(s.fact_lines.groupBy("product_key").agg(_rows().alias("__n")))
     p = s.dim_products.select(F.col("product_key").alias("__pk"), "product_number")
     per_number = lookup(per_key, p, ["product_key"], ["__pk"]).groupBy("product_number").agg(
         F.sum("__n").cast("bigint").alias("approx_lines"))

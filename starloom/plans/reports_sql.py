@@ -148,3 +148,28 @@ SELECT load_seq, sls_ord_num, sls_prd_key, order_date, previous_newest_date,
        CAST(previous_newest_date - order_date AS INTEGER) AS days_late
 FROM lines JOIN loads USING (load_seq) WHERE order_date < previous_newest_date
 """
+
+CUSTOMER_LIFETIME_VALUE = _star("""SELECT c.customer_key, c.customer_number,
+       CAST(coalesce(sum(f.sales_amount), 0) AS DECIMAL(20,2)) AS revenue, count(DISTINCT f.order_number) AS orders,
+       CAST(DATE '2025-01-01' - min(f.order_date) AS INTEGER) AS tenure_days,
+       CAST(count(DISTINCT date_trunc('month', f.order_date)) AS INTEGER) AS active_months,
+       CAST(coalesce(sum(f.sales_amount), 0) AS DOUBLE) / nullif(count(DISTINCT date_trunc('month', f.order_date)), 0)
+         AS revenue_per_active_month
+FROM dim_customers c LEFT JOIN fact_lines f
+  ON f.customer_key = c.customer_key AND (f.order_date IS NULL OR f.order_date <= DATE '2025-01-01')
+GROUP BY 1, 2""")
+
+PROFIT_CHANGE_BY_CAUSE = _star(f"""SELECT category, order_year, round(sum(s1 - c1), 2)::DECIMAL(20,2) AS profit,
+       round(sum(s0 - c0), 2)::DECIMAL(20,2) AS prior_profit,
+       round(coalesce(sum((q1 - q0) * (s0 - c0) / q0), 0), 2)::DECIMAL(20,2) AS volume_effect,
+       round(coalesce(sum(q1 * (s1 / q1 - s0 / q0)), 0), 2)::DECIMAL(20,2) AS price_effect,
+       round(coalesce(sum(q1 * (c0 / q0 - c1 / q1)), 0), 2)::DECIMAL(20,2) AS cost_effect,
+       round(coalesce(sum(CASE WHEN q0 IS NULL THEN s1 - c1 WHEN q1 IS NULL THEN c0 - s0 END), 0), 2)::DECIMAL(20,2) AS range_effect
+FROM (SELECT coalesce(a.category, b.category) AS category, coalesce(a.y, b.y + 1) AS order_year,
+             a.q AS q1, a.s AS s1, a.c AS c1, b.q AS q0, b.s AS s0, b.c AS c0
+      FROM yearly a FULL JOIN yearly b
+        ON a.category IS NOT DISTINCT FROM b.category AND a.product_number = b.product_number AND a.y = b.y + 1)
+GROUP BY 1, 2 HAVING count(q1) > 0 AND count(q0) > 0""".replace("yearly", f"""(
+  SELECT p.category, p.product_number, {_YEAR} AS y, sum(f.quantity)::DOUBLE AS q, sum(f.sales_amount)::DOUBLE AS s,
+         sum(f.quantity * coalesce(p.cost, 0))::DOUBLE AS c
+  FROM {_FP} WHERE f.order_date IS NOT NULL AND f.sales_amount IS NOT NULL AND f.quantity > 0 GROUP BY 1, 2, 3)"""))

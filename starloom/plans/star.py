@@ -174,10 +174,10 @@ def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFr
     return drop_orphans(with_prod.select(*keep, *FACT_LINE_COLUMNS), ["product_key", "customer_key"])
 
 
-def fact_lines_literal(sales: DataFrame, customers_literal: DataFrame, products: DataFrame) -> DataFrame:
+def literal_matches(sales: DataFrame, customers_literal: DataFrame, products: DataFrame) -> DataFrame:
     """Sales lines of the literal profile: every customer row with the sale's customer
-    id, times every product version with the sale's product number, repeated once more per version
-    (versions are joined twice); NULL keys match each other."""
+    id, times every product version with the sale's product number; NULL keys match each other. Versions are
+    joined twice, so each row stands for ``copies`` equal fact rows, one per version."""
     s = _dated(sales)
     cust = customers_literal.select(F.col("customer_id").alias("__cid"), "customer_key")
     versions = products.select(
@@ -187,8 +187,12 @@ def fact_lines_literal(sales: DataFrame, customers_literal: DataFrame, products:
     )
     with_cust = lookup(s, cust, ["sls_cust_id"], ["__cid"], how="inner", null_safe=True)
     with_prod = lookup(with_cust, versions, ["sls_prd_key"], ["__pn"], how="inner", null_safe=True)
-    repeated = with_prod.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__versions"))))
-    return drop_orphans(repeated.select(*FACT_LINE_COLUMNS), ["product_key", "customer_key"])
+    return drop_orphans(with_prod.select(*FACT_LINE_COLUMNS, F.col("__versions").alias("copies")), ["product_key", "customer_key"])
+
+
+def repeated(matches: DataFrame) -> DataFrame:
+    """Every row of ``matches`` as often as its ``copies`` say."""
+    return matches.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*FACT_LINE_COLUMNS)
 
 
 def number_facts(lines: DataFrame) -> DataFrame:
@@ -200,15 +204,17 @@ def number_facts(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """The curated tables of one profile, materialized."""
+    """The dimensions of one profile, written, and its fact lines. In the literal profile ``matches`` holds these
+    lines before they are repeated."""
 
     profile: str
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_lines: DataFrame
+    matches: DataFrame | None = None
 
     def fact_sales(self) -> DataFrame:
-        return number_facts(materialize(self.fact_lines))
+        return number_facts(materialize(self.fact_lines) if self.matches is None else repeated(materialize(self.matches)))
 
 
 @dataclass
@@ -241,19 +247,23 @@ def build_products(x: Extracts) -> DataFrame:
     return dim_products(cleaning.clean_products(x.products), cleaning.clean_categories(x.categories))
 
 
+def build_customers(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None = None) -> DataFrame:
+    """The customer dimension of one profile."""
+    build = dim_customers if profile == REPAIRED else dim_customers_literal
+    return build(cleaning.clean_customers(x.customers), x.demographics, x.locations, as_of)
+
+
 def build_star(x: Extracts, profile: str = REPAIRED, as_of: dt.date | str | None = None,
                products: DataFrame | None = None) -> Star:
     """Clean the extracts and build one profile's dimensions and (unnumbered) fact lines."""
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
-    customers = materialize(cleaning.clean_customers(x.customers))
-    dim_p = products if products is not None else build_products(x)
+    clean_sales = cleaning.clean_sales_repaired if profile == REPAIRED else cleaning.clean_sales
+    dim_c, dim_p, sales = runtime.together(
+        lambda: build_customers(x, profile, as_of),
+        lambda: build_products(x) if products is None else products,
+        lambda: clean_sales(x.sales, x.fixes))
     if profile == REPAIRED:
-        dim_c = dim_customers(customers, x.demographics, x.locations, as_of)
-        sales = cleaning.clean_sales_repaired(x.sales, x.fixes)
-        lines = fact_lines(sales, dim_c, dim_p)
-    else:
-        dim_c = dim_customers_literal(customers, x.demographics, x.locations, as_of)
-        sales = materialize(cleaning.clean_sales(x.sales, x.fixes))
-        lines = fact_lines_literal(sales, dim_c, dim_p)
-    return Star(profile, dim_c, dim_p, lines)
+        return Star(profile, dim_c, dim_p, fact_lines(sales, dim_c, dim_p))
+    matches = literal_matches(sales, dim_c, dim_p)
+    return Star(profile, dim_c, dim_p, repeated(matches), matches)

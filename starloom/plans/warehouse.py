@@ -14,6 +14,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,12 @@ from starloom.plans.star import (
     dim_customers_literal,
     dim_products,
     fact_lines,
-    fact_lines_literal,
+    literal_matches,
     materialize,
     number_facts,
+    repeated,
 )
+from starloom.runtime import together
 from starloom.schemas import CLEAN_TABLES, CURATED_TABLES, FACT_FOREIGN_KEYS, RAW_TABLES, TableSpec
 from starloom.sources.catalog import define_layer, describe_tables, register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
@@ -165,11 +168,11 @@ def check_star(tables: Mapping[str, DataFrame]) -> None:
     """Primary keys unique and non-NULL, and every fact key present in its dimension."""
     dims = {"dim_customers": "customer_key", "dim_products": "product_key"}
     t = {name.rpartition(".")[2]: df for name, df in tables.items()}
-    for name, key in dims.items():
-        require_primary_key(t[name], key, name)
-    require_primary_key(t["fact_sales"], "sales_key", "fact_sales")
-    for fact_col, dim_name, dim_col in FACT_FOREIGN_KEYS:
-        require_foreign_key(t["fact_sales"], t[dim_name], fact_col, dim_col, "fact_sales")
+    together(
+        *[partial(require_primary_key, t[name], key, name) for name, key in dims.items()],
+        partial(require_primary_key, t["fact_sales"], "sales_key", "fact_sales"),
+        *[partial(require_foreign_key, t["fact_sales"], t[dim_name], fact_col, dim_col, "fact_sales")
+          for fact_col, dim_name, dim_col in FACT_FOREIGN_KEYS])
 
 
 def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profile: str = REPAIRED,
@@ -194,23 +197,18 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profi
     publish(spark, warehouse, {f"{TRANSFORMATION}.{k}": v for k, v in cleaned.items()})
 
     tr = {k: read_published(spark, warehouse, f"{TRANSFORMATION}.{k}") for k in cleaned}
-    dim_p = dim_products(tr["crm_prd_info"], tr["erp_px_cat_g1v2"])
-    if profile == REPAIRED:
-        dim_c = dim_customers(tr["crm_cust_info"], xi.demographics, xi.locations, as_of)
-    else:
-        dim_c = dim_customers_literal(tr["crm_cust_info"], xi.demographics, xi.locations, as_of)
+    customers = dim_customers if profile == REPAIRED else dim_customers_literal
     run = uuid.uuid4().hex[:12]
-    written = {
-        f"{CURATED}.dim_customers": write_version(dim_c, warehouse, f"{CURATED}.dim_customers", run),
-        f"{CURATED}.dim_products": write_version(dim_p, warehouse, f"{CURATED}.dim_products", run),
-    }
-    dim_c = spark.read.parquet(written[f"{CURATED}.dim_customers"])
-    dim_p = spark.read.parquet(written[f"{CURATED}.dim_products"])
+    names = [f"{CURATED}.dim_customers", f"{CURATED}.dim_products"]
+    written = dict(zip(names, together(
+        lambda: write_version(customers(tr["crm_cust_info"], xi.demographics, xi.locations, as_of), warehouse, names[0], run),
+        lambda: write_version(dim_products(tr["crm_prd_info"], tr["erp_px_cat_g1v2"]), warehouse, names[1], run))))
+    dim_c, dim_p = (spark.read.parquet(written[name]) for name in names)
     if profile == REPAIRED:
-        lines = fact_lines(tr["crm_sales_details"], dim_c, dim_p)
+        lines = materialize(fact_lines(tr["crm_sales_details"], dim_c, dim_p))
     else:
-        lines = fact_lines_literal(tr["crm_sales_details"], dim_c, dim_p)
-    written[f"{CURATED}.fact_sales"] = write_version(number_facts(materialize(lines)), warehouse, f"{CURATED}.fact_sales", run)
+        lines = repeated(materialize(literal_matches(tr["crm_sales_details"], dim_c, dim_p)))
+    written[f"{CURATED}.fact_sales"] = write_version(number_facts(lines), warehouse, f"{CURATED}.fact_sales", run)
     commit_versions(spark, warehouse, written, checks=check_star)
     if register:
         register_published(spark, warehouse)

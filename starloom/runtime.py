@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _made: list[str] = []
@@ -72,6 +74,15 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         remove_run_dirs(spark, before)
 
 
+def together(*tasks: Callable) -> list:
+    """Run tasks that don't need each other at the same time, so that small Spark jobs share the cluster. Returns their
+    results; once all have ended, the first error is raised."""
+    within = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+        running = [pool.submit(within(task)) for task in tasks]
+    return [task.result() for task in running]
+
+
 def materialize(df, label: str = "stage"):
     """Write ``df`` as Parquet to a fresh folder of the shared work area and read it back.
 

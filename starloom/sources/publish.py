@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from starloom.runtime import delete_folder, folder_exists
+from starloom.runtime import delete_folder, folder_exists, together
 
 LOG_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -116,5 +117,6 @@ def publish(
     """Write every table as a new version, run ``checks`` on the written versions, then make all of
     them current at once. If writing or a check fails (raising), nothing published changes."""
     run = run or uuid.uuid4().hex[:12]
-    written = {name: write_version(df, root, name, run) for name, df in tables.items()}
+    paths = together(*[partial(write_version, df, root, name, run) for name, df in tables.items()])
+    written = dict(zip(tables, paths))
     return commit_versions(spark, root, written, checks)

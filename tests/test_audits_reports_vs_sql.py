@@ -18,7 +18,7 @@ REPORTS = [
     "current_products", "customer_sales_summary", "customers_without_sales", "new_customers_by_month",
     "sales_by_demographics", "shipping_lead_times", "order_size_distribution", "customer_cohort_retention",
     "sales_rollup_country_category", "running_revenue_by_day", "customer_order_gaps",
-    "revenue_by_subcategory_month", "late_line_arrivals",
+    "revenue_by_subcategory_month", "late_line_arrivals", "customer_lifetime_value", "profit_change_by_cause",
 ]
 CASES = [(n, getattr(quality, f"{n}_job"), getattr(quality_sql, n.upper())) for n in AUDITS] + [
     (n, getattr(reports, f"{n}_job"), getattr(reports_sql, n.upper())) for n in REPORTS]

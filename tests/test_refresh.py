@@ -70,3 +70,44 @@ def test_a_stopped_or_repeated_load_changes_nothing(spark, tmp_path, tables, mon
     after = sorted(refresh.read_fact(spark, root).collect(), key=str)
     assert not refresh.apply_load(spark, root, 3, frame(LOADS[3]), fixes, customers, products)
     assert sorted(refresh.read_fact(spark, root).collect(), key=str) == after
+
+
+@pytest.mark.parametrize("load_seq", [3, 5])
+def test_a_withdrawn_load_leaves_the_fact_that_never_saw_it(spark, tmp_path, tables, load_seq):
+    frame, fixes, customers, products = tables
+    root = str(tmp_path)
+    # A made-up load 11 brings an equal line and, for order A, the date that load 3 brought too.
+    loads = LOADS | {11: [_line("A", "p", 20240110), _line("D", "q", 20240107, amount=None)]}
+    for number, rows in [(None, EXTRACT), *loads.items()]:
+        refresh.apply_load(spark, root, number, frame(rows), fixes, customers, products)
+    keys = {r["sales_key"] for r in refresh.read_fact(spark, root).collect()}
+    assert not refresh.withdraw_load(spark, root, 4, customers, products)
+    assert refresh.withdraw_load(spark, root, load_seq, customers, products)
+    assert not refresh.withdraw_load(spark, root, load_seq, customers, products)
+
+    def compare(received):
+        expected = _whole(frame, fixes, customers, products, received)
+        fact = refresh.read_fact(spark, root)
+        assert_same_rows(spark_rows(fact.select(*expected.columns)), spark_rows(expected))
+        now = [r["sales_key"] for r in fact.collect()]
+        last = refresh.applied_loads(spark, root)[-1]
+        assert len(set(now)) == len(now) == last["fact_rows"]
+        assert last["revenue"] == sum(r["sales_amount"] or 0 for r in fact.collect())
+        return set(now)
+
+    others = [line for number, rows in loads.items() if number != load_seq for line in rows]
+    assert compare(EXTRACT + others) <= keys
+    corrected = [_line("A", "q", 20240105), _line("E", "q", 20240107)]
+    assert refresh.apply_load(spark, root, load_seq, frame(corrected), fixes, customers, products)
+    compare(EXTRACT + others + corrected)
+
+
+def test_dates_that_only_a_withdrawn_load_knew_are_determined_anew(spark, tmp_path, tables):
+    frame, fixes, customers, products = tables
+    root = str(tmp_path)
+    for number, rows in [(None, EXTRACT), *LOADS.items()]:
+        refresh.apply_load(spark, root, number, frame(rows), fixes, customers, products)
+    dates = lambda: {r["order_date"] for r in refresh.read_fact(spark, root).where("order_number = 'A'").collect()}
+    assert dates() == {dt.date(2024, 1, 10)}
+    refresh.withdraw_load(spark, root, 3, customers, products)
+    assert dates() == {dt.date(2024, 6, 19)}
