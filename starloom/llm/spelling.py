@@ -73,7 +73,7 @@ def _blocks(words: DataFrame) -> DataFrame:
     # A block needs a word of its own length: two longer words are compared among their equals.
     sizes = placed.groupBy("block").agg(F.count(F.lit(1)).alias("members"), F.min("longer").alias("none")).where("members > 1 and not none")
     cuts = F.ceil(F.col("members") / BLOCK)
-    return (placed.join(sizes.drop("none"), "block").withColumn("own", F.pmod(F.xxhash64("word"), cuts))
+    return (placed.join(sizes.drop("none").hint("merge"), "block").withColumn("own", F.pmod(F.xxhash64("word"), cuts))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), cuts - 1)))
             .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
                     "word", "n", "part", "longer", "own", (F.col("own") == F.col("other")).alias("alone")))
@@ -159,7 +159,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = runtime.materialize(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("open")), "roots")
     while reached.where("open").limit(1).count():
         further = reached.select(F.col("word").alias("__from"), F.col("root").alias("__to"))
-        reached = runtime.materialize(reached.join(further, F.col("root") == F.col("__from"), "left").select(
+        reached = runtime.materialize(reached.join(further.hint("merge"), F.col("root") == F.col("__from"), "left").select(
             "word", F.coalesce("__to", "root").alias("root"), F.col("__to").isNotNull().alias("open")), "roots")
     return reached.select("word", "root")
 
@@ -174,13 +174,14 @@ def group_spellings(docs: DataFrame) -> DataFrame:
     time; without texts the result is empty.
 
     All pairs of words one letter apart are found. Such words have nearly equal letter counts, so products of count
-    matrices find them, within blocks of words that agree in all but one part."""
+    matrices find them, within blocks of words that agree in all but one part. Joins are sort-merge joins: the tables grow
+    with the vocabulary, and Spark takes the blocks for much smaller than they are and would broadcast them."""
     words = runtime.materialize(count_words(docs), "words")
     near = neighbours(words)
     leads = -F.col("best.less") >= LEAD * F.col("n")
-    variants = runtime.materialize(words.join(near, "word", "left").select(
+    variants = runtime.materialize(words.join(near.hint("merge"), "word", "left").select(
         "word", F.when(leads, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(leads, -F.col("best.less")).alias("form_n")), "variants")
     roots = _roots(variants.where("form is not null"))
-    return variants.join(roots, "word", "left").select(
+    return variants.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from starloom import runtime
 from starloom.llm import spelling
 from starloom.llm.spelling import group_spellings
 from tests.llm.made_texts import ODD, docs_of
@@ -66,3 +67,10 @@ def test_long_words_and_ties(spark):
 
 def test_no_words_at_all(spark):
     assert found(docs_of(spark, [])) == found(docs_of(spark, [None, "", "tiny", "lonely words"])) == []
+
+
+def test_a_vocabulary_is_never_sent_whole_to_every_task(spark, capsys):
+    docs = docs_of(spark, ["letter lettre letters ladder"] * 3)
+    spelling._blocks(runtime.materialize(spelling.count_words(docs))).explain()
+    group_spellings(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out
