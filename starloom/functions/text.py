@@ -16,7 +16,10 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of every kind (``F.trim`` only removes ASCII spaces)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    c = _col(c)
+    # Most values begin and end with a visible ASCII character. Seeing that is much cheaper than trimming.
+    bare = F.left(c, F.lit(1)).between("!", "~") & F.right(c, F.lit(1)).between("!", "~")
+    return F.when(bare, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def empty_to_null(c: Column | str) -> Column:

@@ -45,6 +45,8 @@ _WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
+    # A file is read back by one task.
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -105,8 +107,9 @@ def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
 
 def _blank_lines_within(value: Column) -> Column:
     """Empty lines inside a quoted value, which are part of it."""
-    lines = F.split(F.coalesce(value, F.lit("")), "\r?\n")
-    return F.size(F.filter(F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 2, F.lit(0))), lambda line: line == ""))
+    lines = F.split(value, "\r?\n")
+    empty = F.size(F.filter(F.slice(lines, F.lit(2), F.greatest(F.size(lines) - 2, F.lit(0))), lambda line: line == ""))
+    return F.when(F.contains(value, F.lit("\n")), empty).otherwise(0)
 
 
 def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> LenientRead:

@@ -103,3 +103,9 @@ def test_publish_keeps_old_version_when_a_check_fails(spark, tmp_path):
     publish(spark, root, {"curated.t": newer}, checks=_pk)
     register_published(spark, root)
     assert _rows(spark.table("curated.t")) == _rows(newer)
+
+
+def test_large_tables_are_written_to_several_files(spark, tmp_path):
+    folder = str(tmp_path / "large")
+    assert write_csv(spark.range(0, 1_000_001, 1, 1), folder) == 1_000_001
+    assert len(spark.read.text(folder).inputFiles()) == 2
