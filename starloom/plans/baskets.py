@@ -22,7 +22,7 @@ def _sold(star: Star, column: str) -> DataFrame:
 
 
 def _pairs(held: DataFrame) -> DataFrame:
-    """``product`` and ``companion`` for every two different products of an order in ``held`` (``order_number``, ``product``).
+    """``product`` and the greater ``companion`` for every two products of an order in ``held`` (``order_number``, ``product``).
 
     An order's products are dealt into blocks of bounded size, so a very large order spreads over many tasks."""
     blocks = F.ceil(F.col("size") / BLOCK)
@@ -31,7 +31,7 @@ def _pairs(held: DataFrame) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     one = dealt.select("order_number", "product", F.col("own").alias("i"), F.col("other").alias("j"))
     two = dealt.select("order_number", F.col("product").alias("companion"), F.col("other").alias("i"), F.col("own").alias("j"))
-    return one.join(two, ["order_number", "i", "j"]).where("product <> companion").select("product", "companion")
+    return one.join(two, ["order_number", "i", "j"]).where("product < companion").select("product", "companion")
 
 
 def bought_together(lines: DataFrame, most: int = 5) -> DataFrame:
@@ -44,7 +44,9 @@ def bought_together(lines: DataFrame, most: int = 5) -> DataFrame:
         "order_number", F.col("product_number").alias("product")).distinct(), "baskets")
     orders = held.select("order_number").distinct().count()
     holding = held.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    together = _pairs(held).groupBy("product", "companion").agg(F.count(F.lit(1)).alias("orders_together"))
+    # Each pair is counted once and then seen from both sides.
+    counted = _pairs(held).groupBy("product", "companion").agg(F.count(F.lit(1)).alias("orders_together"))
+    together = counted.union(counted.select("companion", "product", "orders_together"))
     best = Window.partitionBy("product").orderBy(F.desc("orders_together"), "companion")
     top = together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     share = F.col("orders_together") / F.col("orders")
