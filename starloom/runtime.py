@@ -89,5 +89,5 @@ def materialize(df, label: str = "stage"):
     This cuts the lineage (a lost executor no longer recomputes the whole plan), runs the plan
     exactly once, and gives later stages a columnar input with exact size statistics."""
     path = new_run_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
