@@ -116,14 +116,17 @@ def clean_sales(raw: DataFrame, fixes: DataFrame, fixed_flag: str | None = None)
 
 
 def clean_sales_repaired(raw: DataFrame, fixes: DataFrame, source: str | None = None,
-                         fixed_flag: str | None = None) -> DataFrame:
+                         fixed_flag: str | None = None, write_first: bool = True) -> DataFrame:
     """``clean_sales``, then order dates that are not real dates are imputed from the order's other
     lines, else from its shipping date minus one day. ``source`` names an optional column saying
     where each order date came from ('own', 'order', 'shipping' or 'none').
 
     The cleaned lines are written once to the shared work folder before the repair, which reads
-    them several times (to find broken orders, to reduce those orders, to pass valid lines on)."""
-    cleaned = runtime.materialize(clean_sales(raw, fixes, fixed_flag), "clean_sales")
+    them several times (to find broken orders, to reduce those orders, to pass valid lines on). Without
+    ``write_first`` they are cleaned at each reading instead: best if the result itself is written at once."""
+    cleaned = clean_sales(raw, fixes, fixed_flag)
+    if write_first:
+        cleaned = runtime.materialize(cleaned, "clean_sales")
     return impute_order_date(cleaned, "sls_ord_num", "sls_order_dt", "sls_ship_dt", source)
 
 

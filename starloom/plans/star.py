@@ -168,10 +168,10 @@ def fact_lines(sales_repaired: DataFrame, customers: DataFrame, products: DataFr
     def valid_on_order_date(left, right):
         return (right["__first"] | (right["__start"] <= day)) & (right["__end"].isNull() | (day <= right["__end"]))
 
-    with_cust = lookup(s, cust, ["sls_cust_id"], ["__cid"], how="inner")
-    with_prod = lookup(with_cust, versions, ["sls_prd_key"], ["__pn"], how="inner",
-                       condition=valid_on_order_date)
-    return drop_orphans(with_prod.select(*keep, *FACT_LINE_COLUMNS), ["product_key", "customer_key"])
+    # Products come first: a number takes the place of their long key before the lines move to their customers.
+    with_prod = lookup(s, versions, ["sls_prd_key"], ["__pn"], how="inner", condition=valid_on_order_date)
+    with_both = lookup(with_prod, cust, ["sls_cust_id"], ["__cid"], how="inner")
+    return drop_orphans(with_both.select(*keep, *FACT_LINE_COLUMNS), ["product_key", "customer_key"])
 
 
 def literal_matches(sales: DataFrame, customers_literal: DataFrame, products: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ class Star:
     matches: DataFrame | None = None
 
     def fact_sales(self) -> DataFrame:
-        return number_facts(materialize(self.fact_lines) if self.matches is None else repeated(materialize(self.matches)))
+        return number_facts(self.fact_lines if self.matches is None else repeated(materialize(self.matches)))
 
 
 @dataclass

@@ -153,7 +153,7 @@ def export_clean_csv(spark: SparkSession, extracts: Extracts, out_root: str,
 def cleaned_tables(x: Extracts, as_of: dt.date | str | None = None, repair_dates: bool = False) -> dict[str, DataFrame]:
     """The six cleaned tables. Sales get the listed order-date corrections; with ``repair_dates`` the remaining broken
     order dates are imputed too."""
-    clean_sales = cleaning.clean_sales_repaired if repair_dates else cleaning.clean_sales
+    clean_sales = partial(cleaning.clean_sales_repaired, write_first=False) if repair_dates else cleaning.clean_sales
     return {
         "crm_cust_info": cleaning.clean_customers(x.customers),
         "crm_prd_info": cleaning.clean_products(x.products),
@@ -205,7 +205,7 @@ def build_warehouse(spark: SparkSession, source_root: str, warehouse: str, profi
         lambda: write_version(dim_products(tr["crm_prd_info"], tr["erp_px_cat_g1v2"]), warehouse, names[1], run))))
     dim_c, dim_p = (spark.read.parquet(written[name]) for name in names)
     if profile == REPAIRED:
-        lines = materialize(fact_lines(tr["crm_sales_details"], dim_c, dim_p))
+        lines = fact_lines(tr["crm_sales_details"], dim_c, dim_p)
     else:
         lines = repeated(materialize(literal_matches(tr["crm_sales_details"], dim_c, dim_p)))
     written[f"{CURATED}.fact_sales"] = write_version(number_facts(lines), warehouse, f"{CURATED}.fact_sales", run)
@@ -233,9 +233,9 @@ def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = 8) ->
     Rows are spread over ``files_per_month`` writer tasks per month (by a hash of the sales key),
     so a month holding a large share of the sales is written by several tasks, not one."""
     spread = F.pmod(F.xxhash64("sales_key"), F.lit(files_per_month))
-    (fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-     .repartition("order_year", "order_month", spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fact.repartition(F.year("order_date"), F.month("order_date"), spread)
+     .withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
+     .write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_year", "order_month").parquet(path))
     stored = fact.sparkSession.read.parquet(path)
     return stored.groupBy(F.col("order_year").cast("int").alias("order_year"),

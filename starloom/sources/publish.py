@@ -67,7 +67,7 @@ def write_version(df: DataFrame, root: str, name: str, run: str | None = None,
     """Write ``df`` as a new, not yet published version of table ``name`` (``layer.table``)."""
     layer, _, table = name.rpartition(".")
     folder = f"{root.rstrip('/')}/{layer or 'default'}/{table}/v={run or uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _written.append((root, name, folder))

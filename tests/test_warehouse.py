@@ -1,11 +1,24 @@
 """The warehouse as a whole: catalog tables, deliveries, key checks and reruns."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from starloom import runtime
 from starloom.operators.checks import CheckFailed, foreign_key_violations
 from starloom.plans import warehouse as wh
 from starloom.plans.quality import value_conflicts
-from starloom.schemas import CLEAN_CATEGORIES, CLEAN_DEMOGRAPHICS, CLEAN_LOCATIONS, ERP_LOC_A101, ERP_PX_CAT_G1V2
+from starloom.plans.star import FACT_LINE_COLUMNS, REPAIRED, Extracts, Star
+from starloom.schemas import (
+    CLEAN_CATEGORIES,
+    CLEAN_DEMOGRAPHICS,
+    CLEAN_LOCATIONS,
+    ERP_LOC_A101,
+    ERP_PX_CAT_G1V2,
+    FACT_SALES,
+    RAW_WITH_FIXES,
+)
 from starloom.sources.catalog import define_layer
 from starloom.sources.publish import current_versions, publish, read_published
 from tests.helpers import data_dir
@@ -76,3 +89,21 @@ def test_conflicting_values_of_one_id(spark):
     rows = [("A", "France"), ("A", "Spain"), ("A", None), ("B", "Spain"), ("B", "Spain"), (None, "x"), (None, "y")]
     found = value_conflicts(spark.createDataFrame(rows, "cid string, cntry string"), "cntry", "t").collect()
     assert [tuple(r) for r in found] == [("t", "cntry", "A", "France", "Spain", 2)]
+
+
+def test_tables_that_are_written_anyway_need_no_intermediate_copy_of_the_sales(spark):
+    empty = {spec.name: spark.createDataFrame([], spec.schema) for spec in RAW_WITH_FIXES}
+    x = Extracts(*[empty[name] for name in (*wh.EXTRACT_FILES, "order_date_fixes")])
+    before = len(runtime._made)
+    wh.cleaned_tables(x, "2025-01-01", repair_dates=True)
+    assert len(runtime._made) == before
+
+
+def test_fact_lines_are_numbered_in_order_and_written_once(spark):
+    day = dt.date(2024, 5, 1)
+    line = lambda order: (0, order, 1, 1, day, day, day, Decimal("2.00"), 1, Decimal("2.00"))
+    lines = spark.createDataFrame([line("B"), line("C"), line("A"), line("B")], FACT_SALES.schema).select(*FACT_LINE_COLUMNS)
+    before = len(runtime._made)
+    numbered = Star(REPAIRED, lines, lines, lines).fact_sales()
+    assert sorted((r["sales_key"], r["order_number"]) for r in numbered.collect()) == [(1, "A"), (2, "B"), (3, "B"), (4, "C")]
+    assert len(runtime._made) == before + 1
