@@ -5,6 +5,9 @@ those earlier ones that it changed: a late line can give its order a date, and w
 record of applied loads names all parts. Its new version is committed in one step, so readers see a load whole or not
 at all, and a load that was stopped or comes again leaves no trace. A faulty load can be withdrawn later: its lines no
 longer count, and a further part holds the rows of other loads that its lines had changed.
+
+Only lines without a valid order date of their own can change. They are few and are stored a second time by themselves, so
+a load finds those of its orders without reading all lines received. Of the others it reads no more than order and date.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import runtime
+from starloom.functions.dates import int_to_date
 from starloom.operators.checks import require_foreign_key, require_primary_key
 from starloom.operators.history import impute_order_date
 from starloom.plans import cleaning, star
@@ -26,10 +30,10 @@ from starloom.sources.raw import table_path
 #: The record of applied loads: what each did, and where its lines and fact rows lie. One row per load.
 APPLIED = "curated.fact_sales_loads"
 _APPLIED_COLUMNS = ("part int, load_seq bigint, lines bigint, rows_added bigint, rows_changed bigint, fact_rows bigint, "
-                    "revenue decimal(20,2), lines_path string, fact_path string, withdrawn boolean")
+                    "revenue decimal(20,2), lines_path string, undated_path string, fact_path string, withdrawn boolean")
 #: A key is the number of its part above this many bits, then the line's number within the part. Parts keep their numbers.
 _LINE_BITS = 51
-#: Changed keys that readers of the fact send to every task; more are joined by shuffling.
+#: Changed keys, or orders with undated lines, that are sent to every task; more are joined by shuffling.
 SENT_KEYS = 1_000_000
 
 
@@ -66,11 +70,22 @@ def _redated(lines: DataFrame, before: DataFrame | None) -> DataFrame:
             .where(F.col("__key").isNull() | ~F.col("sls_order_dt").eqNullSafe(F.col("__was"))))
 
 
+def _undated(lines: DataFrame) -> DataFrame:
+    """The lines without a valid order date of their own."""
+    return lines.where(int_to_date("sls_order_dt").isNull())
+
+
 def _lines_of_same_orders(spark: SparkSession, loads: list[Row], lines: DataFrame) -> DataFrame:
-    """All received lines of the orders that ``lines`` belong to."""
-    orders = lines.select("sls_ord_num").distinct()
-    received = spark.read.parquet(*[load["lines_path"] for load in loads if load["lines_path"] and not load["withdrawn"]])
-    return runtime.materialize(received.join(orders, "sls_ord_num", "left_semi"), "earlier_lines")
+    """The received lines that share an order with ``lines`` and matter for its dates: the undated ones, and where the
+    order has any, old or new, the dated ones too. Of those only order, date and key are filled: they never change."""
+    loads = [load for load in loads if load["lines_path"] and not load["withdrawn"]]
+    undated = runtime.materialize(spark.read.parquet(*[load["undated_path"] for load in loads]).join(
+        lines.select("sls_ord_num").distinct(), "sls_ord_num", "left_semi"), "undated_lines")
+    orders = runtime.materialize(undated.select("sls_ord_num").union(_undated(lines).select("sls_ord_num")).distinct(), "undated_orders")
+    received = spark.read.parquet(*[load["lines_path"] for load in loads]).select("sls_ord_num", "sls_order_dt", "sales_key")
+    # Dates are looked at after the join: before it, that would take longer than the join itself.
+    found = runtime.materialize(received.join(F.broadcast(orders) if orders.count() <= SENT_KEYS else orders, "sls_ord_num", "left_semi"), "earlier_lines")
+    return undated.unionByName(found.where(int_to_date("sls_order_dt").isNotNull()), allowMissingColumns=True)
 
 
 def _write_part(spark: SparkSession, warehouse: str, part: int, lines: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[str, Row]:
@@ -98,7 +113,7 @@ def apply_load(spark: SparkSession, warehouse: str, load_seq: int | None, raw: D
     """Bring the fact up to date with the raw sales lines of one load. False if it was applied before.
 
     The first call takes the full extract, with None as ``load_seq``. ``customers`` and ``products`` are the published
-    dimensions. Work grows with the load and its orders; of earlier lines only those orders' are cleaned again."""
+    dimensions. Work grows with the load and its orders; of all earlier lines only order numbers and dates are read."""
     loads = applied_loads(spark, warehouse)
     if any(load["load_seq"] == load_seq and not load["withdrawn"] for load in loads):
         return False
@@ -107,13 +122,14 @@ def apply_load(spark: SparkSession, warehouse: str, load_seq: int | None, raw: D
     cleaned = cleaning.clean_sales(raw.select(*CRM_SALES_DETAILS.names), fixes).withColumns({"sales_key": number, "part": F.lit(part)})
     lines_path = write_version(cleaned, warehouse, "transformation.sales_lines")
     lines, earlier = spark.read.parquet(lines_path), None
+    undated_path = write_version(_undated(lines), warehouse, "transformation.undated_sales_lines")
     if loads:
         earlier = _lines_of_same_orders(spark, loads, lines)
     touched = _redated(lines.unionByName(earlier) if loads else lines, earlier)
     fact_path, (added, changed, revenue) = _write_part(spark, warehouse, part, touched, customers, products)
     last = loads[-1] if loads else Row(fact_rows=0, revenue=0)
     _commit(spark, warehouse, [*loads, Row(part, load_seq, lines.count(), added, changed, last["fact_rows"] + added,
-                                           last["revenue"] + revenue, lines_path, fact_path, False)])
+                                           last["revenue"] + revenue, lines_path, undated_path, fact_path, False)])
     return True
 
 
@@ -135,7 +151,7 @@ def withdraw_load(spark: SparkSession, warehouse: str, load_seq: int, customers:
     revenue = spark.read.parquet(gone["fact_path"]).where("not changed").agg(F.coalesce(F.sum("sales_amount"), F.lit(0))).first()[0]
     last = loads[-1]
     _commit(spark, warehouse, [*record, Row(len(loads), None, 0, 0, changed, last["fact_rows"] - gone["rows_added"],
-                                            last["revenue"] - revenue, None, fact_path, False)])
+                                            last["revenue"] - revenue, None, None, fact_path, False)])
     return True
 
 

@@ -111,3 +111,14 @@ def test_dates_that_only_a_withdrawn_load_knew_are_determined_anew(spark, tmp_pa
     assert dates() == {dt.date(2024, 1, 10)}
     refresh.withdraw_load(spark, root, 3, customers, products)
     assert dates() == {dt.date(2024, 6, 19)}
+
+
+def test_a_load_takes_from_earlier_lines_only_what_dates_depend_on(spark, tmp_path, tables):
+    frame, fixes, customers, products = tables
+    root = str(tmp_path)
+    refresh.apply_load(spark, root, None, frame(EXTRACT), fixes, customers, products)
+    loads = refresh.applied_loads(spark, root)
+    needed = lambda *rows: sorted((r["sls_ord_num"], r["sls_order_dt"], r["sls_prd_key"]) for r in refresh._lines_of_same_orders(spark, loads, frame(rows)).collect())
+    assert needed(_line("B", "q", 20240107), _line("U", "p", 20240107)) == []
+    assert needed(_line("B", "q", 0)) == [("B", 20240105, None)] * 2
+    assert needed(_line("A", "q", 20240107)) == [("A", 0, "p"), ("A", 0, "q")]
