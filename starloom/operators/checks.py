@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import ISO_DATE
@@ -15,13 +15,9 @@ class CheckFailed(Exception):
     """A table failed a type or key check and must not be published."""
 
 
-def conform(df: DataFrame, spec: TableSpec, table: str | None = None) -> DataFrame:
-    """Convert text columns to the spec's declared types, by name, in declared order.
-
-    A value that does not convert, or text longer than its declared length, raises ``CheckFailed``
-    naming the column and a few offending values."""
-    table = table or spec.name
-    converted, bad_flags = [], []
+def _conversions(spec: TableSpec) -> tuple[list[Column], list[Column]]:
+    """Each column of text converted to its declared type, and its name where a value does not fit, else NULL."""
+    converted, misfits = [], []
     for col in spec.columns:
         src = F.col(col.name)
         target = src.try_cast(col.dtype) if col.dtype.simpleString() != "string" else src
@@ -31,14 +27,31 @@ def conform(df: DataFrame, spec: TableSpec, table: str | None = None) -> DataFra
         if col.max_length:
             bad = bad | (F.length(src) > F.lit(col.max_length))
         converted.append(target.alias(col.name))
-        bad_flags.append(F.when(bad, F.lit(col.name)))
-    flagged = df.select(*converted, F.concat_ws(",", *bad_flags).alias("__bad"),
-                        F.to_json(F.struct(*[F.col(c.name) for c in spec.columns])).alias("__raw"))
-    offenders = flagged.where(F.col("__bad") != F.lit("")).select("__bad", "__raw").limit(5).collect()
-    if offenders:
+        misfits.append(F.when(bad, F.lit(col.name)))
+    return converted, misfits
+
+
+def count_misfits(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row: for each column, how many values do not fit its declared type or length.
+
+    Each count is compiled by itself. A single condition over all columns would be too long for Java to compile, and
+    then runs many times slower."""
+    return df.agg(*[F.count(misfit) for misfit in _conversions(spec)[1]])
+
+
+def conform(df: DataFrame, spec: TableSpec, table: str | None = None) -> DataFrame:
+    """Convert text columns to the spec's declared types, by name, in declared order.
+
+    A value that does not convert, or text longer than its declared length, raises ``CheckFailed``
+    naming the column and a few offending values."""
+    table = table or spec.name
+    converted, misfits = _conversions(spec)
+    if any(count_misfits(df, spec).first()):
+        flagged = df.select(F.concat_ws(",", *misfits).alias("__bad"), F.to_json(F.struct(*[F.col(c.name) for c in spec.columns])).alias("__raw"))
+        offenders = flagged.where(F.col("__bad") != F.lit("")).limit(5).collect()
         details = "; ".join(f"{r['__bad']}: {r['__raw']}" for r in offenders)
         raise CheckFailed(f"{table}: values that do not fit the declared types ({details})")
-    return flagged.drop("__bad", "__raw")
+    return df.select(*converted)
 
 
 def primary_key_violations(df: DataFrame, key: str, table: str) -> DataFrame:

@@ -120,7 +120,7 @@ def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec, multi_line
     are counted; neither stops the load. A value that does not convert to its declared type raises
     ``CheckFailed``. A file with only a header, or without any byte, gives no rows. ``multi_line`` as in
     ``read_csv_strict``."""
-    rows = spark.createDataFrame([], spec.string_schema).withColumn("__within", F.lit(0))
+    rows = spark.createDataFrame([], spec.string_schema)
     rejects = spark.createDataFrame([], "source_file string, record string")
     for header, files in headers(spark, path).items():
         if sorted(h.lower() for h in header) != sorted(c.lower() for c in spec.names):
@@ -136,17 +136,16 @@ def read_csv_lenient(spark: SparkSession, path: str, spec: TableSpec, multi_line
             "csv",
         )
         by_name = {h.lower(): F.col(f"`{h}`") for h in header}
-        within = sum((_blank_lines_within(c) for c in by_name.values()), F.lit(0))
         rows = rows.unionByName(parsed.where(F.col(CORRUPT).isNull()).select(
-            *[by_name[c.lower()].alias(c) for c in spec.names], within.alias("__within")))
+            *[by_name[c.lower()].alias(c) for c in spec.names]))
         rejects = rejects.unionByName(parsed.where(F.col(CORRUPT).isNotNull()).select(
             F.regexp_extract(F.col("__file"), r"([^/]+)$", 1).alias("source_file"),
             F.regexp_replace(F.col(CORRUPT), r"\r?\n$", "").alias("record"),
         ))
     empty = spark.read.text(path).where(F.regexp_replace("value", "\r", "") == F.lit("")).count()
-    inside = (rows.select("__within").union(rejects.select(_blank_lines_within(F.col("record"))))
-              .agg(F.coalesce(F.sum("__within"), F.lit(0))).first()[0])
-    return LenientRead(conform(load_pass(rows.drop("__within")), spec), rejects, empty - inside)
+    inside = sum(n or 0 for n in (*rows.agg(*[F.sum(_blank_lines_within(F.col(c))) for c in spec.names]).first(),
+                                  *rejects.agg(F.sum(_blank_lines_within(F.col("record")))).first()))
+    return LenientRead(conform(load_pass(rows), spec), rejects, empty - inside)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:

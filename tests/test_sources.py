@@ -1,10 +1,12 @@
 """CSV readers and publishing on small hand-written files."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from starloom.operators.checks import CheckFailed, require_primary_key
-from starloom.schemas import Column, TableSpec
+from starloom.operators.checks import CheckFailed, count_misfits, require_primary_key
+from starloom.operators.frames import load_pass
+from starloom.schemas import CRM_SALES_DETAILS, Column, TableSpec
 from starloom.sources.catalog import register_published
 from starloom.sources.csv import read_csv_lenient, read_csv_strict, write_csv
 from starloom.sources.publish import publish, read_published
@@ -109,3 +111,18 @@ def test_large_tables_are_written_to_several_files(spark, tmp_path):
     folder = str(tmp_path / "large")
     assert write_csv(spark.range(0, 1_000_001, 1, 1), folder) == 1_000_001
     assert len(spark.read.text(folder).inputFiles()) == 2
+
+
+def test_the_type_check_of_a_wide_table_is_compiled(spark):
+    # Java leaves methods of 8,000 bytes and more uncompiled.
+    text = spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in CRM_SALES_DETAILS.names]).repartition(2)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no compiled stages before it runs
+    try:
+        counts = count_misfits(load_pass(text), CRM_SALES_DETAILS)
+        assert not any(counts.first())
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        stages = debug.codegenStringSeq(counts._jdf.queryExecution().executedPlan())
+        assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
