@@ -163,23 +163,27 @@ def date_sequence_violations_job(spark: SparkSession, root: str) -> DataFrame:
         "violation", F.when(a & b, F.lit("both")).when(a, F.lit("order_after_ship")).otherwise(F.lit("ship_after_due")))
 
 
+#: Lines that one task groups by order.
+LINES_PER_TASK = 500_000
+
+
+def tasks_for(lines: int) -> int:
+    """Into how many tasks to spread ``lines`` so that each gets about ``LINES_PER_TASK`` at most."""
+    return lines // LINES_PER_TASK + 1
+
+
 def inconsistent_order_headers_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose lines disagree on customer, order date or ship date."""
     x = Extracts.read(spark, root)
-    s = cleaning.clean_sales(x.sales, x.fixes)
-    # Lines are first reduced to distinct (order, customer, order date, ship date) combinations,
-    # so the three distinct counts run over a few rows per order.
-    combos = s.groupBy(
-        "sls_ord_num", "sls_cust_id", int_to_date("sls_order_dt").alias("od"),
-        int_to_date("sls_ship_dt").alias("sd"),
-    ).agg(F.count(F.lit(1)).alias("__n"))
-    per = combos.groupBy("sls_ord_num").agg(
-        F.sum("__n").cast("bigint").alias("lines"),
-        F.count_distinct("sls_cust_id").cast("bigint").alias("customers"),
-        F.count_distinct("od").cast("bigint").alias("order_dates"),
-        F.count_distinct("sd").cast("bigint").alias("ship_dates"),
-        F.sum(F.when(F.col("od").isNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("invalid_order_dates"),
-    )
+    lines = cleaning.clean_sales(x.sales, x.fixes).select(
+        "sls_ord_num", "sls_cust_id", int_to_date("sls_order_dt").alias("od"), int_to_date("sls_ship_dt").alias("sd"))
+    # The lines of an order meet once, in tasks of a bounded number of lines: their memory does not grow with the table.
+    # Counting distinct values with count_distinct would copy and shuffle every line three times more.
+    distinct = lambda c: F.size(F.collect_set(c)).cast("bigint")
+    per = lines.repartition(tasks_for(x.sales.count()), "sls_ord_num").groupBy("sls_ord_num").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), distinct("sls_cust_id").alias("customers"),
+        distinct("od").alias("order_dates"), distinct("sd").alias("ship_dates"),
+        F.count_if(F.col("od").isNull()).cast("bigint").alias("invalid_order_dates"))
     return per.where((F.col("customers") > 1) | (F.col("order_dates") > 1) | (F.col("ship_dates") > 1))
 
 
